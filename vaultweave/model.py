@@ -20,6 +20,7 @@ ACTION = "ACTION"
 PROFILE_UPDATE = "PROFILE_UPDATE"
 PLATFORM_UPDATE = "PLATFORM_UPDATE"
 ROUTED_TYPES = (LOGIN, ACTION, PROFILE_UPDATE, PLATFORM_UPDATE)
+TYPE_NAMES = ROUTED_TYPES
 
 # Longest text each bounded column holds.
 MAX_NAME = 50

@@ -82,6 +82,7 @@ def load_rejects(events: DataFrame, stored_platform_hub: DataFrame) -> DataFrame
     reasons = F.array_compact(
         F.array(*[F.when(cond, F.lit(code)) for code, cond in checks.items()])
     )
-    by_row = events.select("id", F.explode(reasons).alias("reason"))
+    extra = ["_round"] if "_round" in events.columns else []
+    by_row = events.select("id", *extra, F.explode(reasons).alias("reason"))
     orphans = orphan_platform_updates(events, known_platform_keys(events, stored_platform_hub))
-    return by_row.unionByName(orphans.select("id", F.lit("orphan_platform").alias("reason")))
+    return by_row.unionByName(orphans.select("id", *extra, F.lit("orphan_platform").alias("reason")))

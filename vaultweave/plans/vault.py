@@ -3,7 +3,7 @@
 A load fixes its pending set once, writes hubs, then links, then satellites, then the
 quarantine, and only then records the stage batches it covered as processed. Every table
 write replaces one folder per load (see :class:`~vaultweave.sources.tables.VaultStore`), and
-loaders compare against stored rows *excluding* the current load, so a load that stopped
+loaders compare against rows stored *before* the current load, so a load that stopped
 between or during writes is finished by running it again: the log shows it started but did
 not commit, and the rerun reuses its id, pending set, load time and source.
 
@@ -19,17 +19,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultweave.model import (
-    ACTION_LINK,
-    CONTENT_HUB,
-    HUBS,
-    LINKS,
-    LOGIN_LINK,
-    PLATFORM_HUB,
-    SATELLITES,
-    USER_HUB,
-    VAULT_TABLES,
-)
+from vaultweave.model import ACTION_LINK, CONTENT_HUB, LOGIN_LINK, PLATFORM_HUB, USER_HUB, VAULT_TABLES
 from vaultweave.operators import loaders
 from vaultweave.operators.joins import BROADCAST_KEY_LIMIT
 from vaultweave.operators.rejects import load_rejects
@@ -46,50 +36,71 @@ REPORT_TABLES = VAULT_TABLES + ("rejects",)
 
 @dataclass
 class LoadResult:
-    load_id: int
+    """The loads one run wrote: their ids, and the last stage batch each covered."""
+
+    load_ids: list[int]
     mark: int | None
     store: VaultStore
 
     def rows_added(self) -> DataFrame:
-        """Rows each table gained in this load; distinct stage rows for the quarantine."""
+        """Rows each table gained in these loads; distinct stage rows for the quarantine."""
         parts = []
         for name in REPORT_TABLES:
-            added = self.store.added(name, self.load_id)
+            added = self.store.added(name, self.load_ids)
             n = F.count_distinct("id") if name == "rejects" else F.count(F.lit(1))
             parts.append(added.agg(n.alias("rows_added")).select(F.lit(name).alias("table_name"), "rows_added"))
         return union_all(parts)
 
 
-def _write_tables(store, events, load_id, load_ts, rec_src, only=None, limit=BROADCAST_KEY_LIMIT):
-    """Write each table's new rows for one load, hubs first."""
+def write_tables(store: VaultStore, events: DataFrame, first_load: int, load_ts, rec_src, only=None,
+                 limit: int = BROADCAST_KEY_LIMIT) -> None:
+    """Write each table's new rows, hubs first, then links, satellites and the quarantine.
+
+    Every loader compares against rows stored before ``first_load``; rows of this load (or
+    of its rounds) that an earlier attempt wrote are replaced, never counted as stored.
+    """
 
     def stored(name):
-        return store.table(name, exclude_load=load_id)
+        return store.table(name, before_load=first_load)
 
     def wanted(name):
         return only is None or name in only
 
-    ins = {"broadcast_limit": limit}
     for spec in (USER_HUB, PLATFORM_HUB, CONTENT_HUB):
         if wanted(spec.table):
-            rows = loaders.hub_rows(events, spec, stored(spec.table), load_ts, rec_src, **ins)
-            store.write(spec.table, rows, load_id)
+            rows = loaders.hub_rows(events, spec, stored(spec.table), load_ts, rec_src, limit)
+            store.write(spec.table, rows, first_load)
     for spec in (LOGIN_LINK, ACTION_LINK):
         if wanted(spec.table):
-            rows = loaders.link_rows(events, spec, stored(spec.table), load_ts, rec_src, **ins)
-            store.write(spec.table, rows, load_id)
+            rows = loaders.link_rows(events, spec, stored(spec.table), load_ts, rec_src, limit)
+            store.write(spec.table, rows, first_load)
     if wanted("sat_user_profile"):
-        rows = loaders.profile_rows(events, stored("sat_user_profile"), **ins)
-        store.write("sat_user_profile", rows, load_id)
-    # Parent platforms of this load count as known: they include the hub rows just written.
+        store.write("sat_user_profile", loaders.profile_rows(events, stored("sat_user_profile"), limit), first_load)
     if wanted("sat_platform"):
-        rows = loaders.platform_state_rows(
-            events, stored("sat_platform"), store.table("hub_platform"), **ins
-        )
-        store.write("sat_platform", rows, load_id)
+        # Platforms this load adds to the hub count as parents too; the loader adds the
+        # batch's own valid platforms to the stored hub.
+        rows = loaders.platform_state_rows(events, stored("sat_platform"), stored("hub_platform"), limit)
+        store.write("sat_platform", rows, first_load)
     if wanted("rejects"):
-        rejects = load_rejects(events, stored("hub_platform"))
-        store.write("rejects", rejects, load_id)
+        store.write("rejects", load_rejects(events, stored("hub_platform")), first_load)
+
+
+def _run(store, rows, load_id, last, load_ts, rec_src, only=None, mark=True, rounds=None) -> LoadResult:
+    events = parse_events(rows)
+    load_ids = [load_id]
+    if rounds is not None:
+        events = events.join(F.broadcast(rounds), "batch_id")
+    events = events.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_tables(store, events, load_id, load_ts, rec_src, only)
+    finally:
+        events.unpersist()
+    if rounds is not None:
+        load_ids = [r["_round"] for r in rounds.select("_round").collect()]
+    finished = only is None or set(only) >= set(REPORT_TABLES)
+    if mark and finished:
+        store.record(load_id, "committed", last, load_ts, rec_src)
+    return LoadResult(load_ids, last, store)
 
 
 def load_vault(
@@ -99,71 +110,60 @@ def load_vault(
     rec_src: str = JOB_REC_SRC,
     only: set[str] | None = None,
     mark: bool = True,
-    batch: int | None = None,
 ) -> LoadResult:
     """Load the pending stage rows into the vault and mark them processed.
 
     ``stage`` defaults to the store's stage. The pending set is fixed at the start: pending
-    rows up to the greatest pending batch (or exactly ``batch``). A started load that did
-    not commit is resumed instead, with its own settings. ``only`` limits the tables written
-    and ``mark=False`` skips marking; both leave the load unfinished, to be resumed.
+    rows up to the greatest pending batch, so rows staged meanwhile stay pending. A started
+    load that did not commit is resumed instead, with its own settings. ``only`` limits the
+    tables written and ``mark=False`` skips marking; both leave the load to be resumed.
     """
-    spark = store.spark
     resume = store.unfinished()
     st = stage if stage is not None else store.stage()
     if resume is not None:
         load_id, last = resume["load_id"], resume["mark"]
         load_ts, rec_src = resume["load_ts"], resume["rec_src"]
-        rows = pending(st).where(F.col("batch_id") <= last) if last is not None else pending(st).limit(0)
     else:
         load_id = store.next_load_id()
-        waiting = pending(st)
-        if batch is not None:
-            rows = waiting.where(F.col("batch_id") == batch)
-            last = batch
-        else:
-            top = waiting.agg(F.max("batch_id")).first()[0]
-            last = top
-            rows = waiting.where(F.col("batch_id") <= last) if last is not None else waiting.limit(0)
+        last = pending(st).agg(F.max("batch_id")).first()[0]
         store.record(load_id, "started", last, load_ts, rec_src)
-    return _run(spark, store, rows, load_id, last, load_ts, rec_src, only, mark)
-
-
-def _run(spark, store, rows, load_id, last, load_ts, rec_src, only, mark):
-    events = parse_events(rows).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        _write_tables(store, events, load_id, load_ts, rec_src, only)
-    finally:
-        events.unpersist()
-    finished = only is None or set(only) >= set(REPORT_TABLES)
-    if mark and finished:
-        store.record(load_id, "committed", last, load_ts, rec_src)
-    return LoadResult(load_id, last, store)
+    rows = pending(st).where(F.col("batch_id") <= last) if last is not None else pending(st).limit(0)
+    return _run(store, rows, load_id, last, load_ts, rec_src, only, mark)
 
 
 def replay_load(store: VaultStore, rows: DataFrame, load_ts: str, rec_src: str = JOB_REC_SRC) -> LoadResult:
     """Load the given stage rows again as if still pending, under a new load id.
 
-    Used to prove idempotence: rows already loaded add nothing. The stage mark is unchanged.
+    Rows already loaded add nothing; the stage mark is unchanged.
     """
     load_id = store.next_load_id()
     store.record(load_id, "started", None, load_ts, rec_src)
-    return _run(store.spark, store, rows, load_id, None, load_ts, rec_src, None, True)
+    return _run(store, rows, load_id, None, load_ts, rec_src)
 
 
-def catch_up(store: VaultStore, load_ts: str = JOB_LOAD_TS, rec_src: str = JOB_REC_SRC) -> list[LoadResult]:
-    """Drain a backlog one pending batch at a time, in batch order, until nothing is pending.
+def catch_up(store: VaultStore, load_ts: str = JOB_LOAD_TS, rec_src: str = JOB_REC_SRC) -> LoadResult:
+    """Drain a backlog as one round per pending batch, in batch order, until nothing is pending.
 
-    Before each round the smallest pending batch is found with one aggregate; each round is a
-    full load of that batch, committed before the next starts.
+    Draining batch by batch gives each key's row to the round of the first batch that
+    carries it (its lowest stage id there), since a round only adds keys no earlier round
+    stored. All rounds are therefore computed in one pass over the backlog, keeping each
+    row's round as its load, and written together; each round is then logged as its own
+    committed load covering its batch. The list of pending batches is the only thing
+    brought to the driver: one entry per ingest batch, not per row.
     """
-    results = []
-    while True:
-        st = store.stage()
-        first = pending(st).agg(F.min("batch_id")).first()[0]
-        if first is None:
-            return results
-        results.append(load_vault(store, st, load_ts, rec_src, batch=first))
+    st = store.stage()
+    batches = sorted(r[0] for r in pending(st).select("batch_id").distinct().collect())
+    if not batches:
+        return LoadResult([], None, store)
+    first = store.next_load_id()
+    ids = {b: first + i for i, b in enumerate(batches)}
+    spark = store.spark
+    rounds = spark.createDataFrame(list(ids.items()), "batch_id BIGINT, _round BIGINT")
+    store.record_many([(ids[b], "started", b, load_ts, rec_src) for b in batches])
+    rows = pending(st).where(F.col("batch_id") <= batches[-1])
+    result = _run(store, rows, first, batches[-1], load_ts, rec_src, mark=False, rounds=rounds)
+    store.record_many([(ids[b], "committed", b, load_ts, rec_src) for b in batches])
+    return LoadResult(list(ids.values()), batches[-1], result.store)
 
 
 def full_load(
@@ -183,6 +183,3 @@ def table_sizes(store: VaultStore) -> DataFrame:
         n = F.count_distinct("id") if name == "rejects" else F.count(F.lit(1))
         parts.append(t.agg(n.alias("row_count")).select(F.lit(name).alias("table_name"), "row_count"))
     return union_all(parts)
-
-
-__all__ = ["HUBS", "LINKS", "SATELLITES", "catch_up", "full_load", "load_vault", "replay_load", "table_sizes"]

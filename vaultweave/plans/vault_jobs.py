@@ -167,15 +167,11 @@ def vault_replay(spark: SparkSession, root: str) -> DataFrame:
 def vault_catch_up(spark: SparkSession, root: str) -> DataFrame:
     """Drain pending batches one at a time in batch order; report rows added and rounds run."""
     store = _store(spark, root, "vault_catch_up")
-    results = catch_up(store)
-    spark_ = store.spark
-    if not results:
-        zero = [(t, 0) for t in VAULT_TABLES + ("rejects", "rounds")]
-        return spark_.createDataFrame(zero, "table_name STRING, rows_added BIGINT")
-    per_round = union_all([r.rows_added() for r in results])
-    totals = per_round.groupBy("table_name").agg(F.sum("rows_added").cast("long").alias("rows_added"))
-    rounds = store.spark.range(1).select(F.lit("rounds").alias("table_name"), F.lit(len(results)).cast("long").alias("rows_added"))
-    return totals.unionByName(rounds)
+    result = catch_up(store)
+    rounds = store.spark.range(1).select(
+        F.lit("rounds").alias("table_name"), F.lit(len(result.load_ids)).cast("long").alias("rows_added")
+    )
+    return result.rows_added().unionByName(rounds)
 
 
 def _candidates(events: DataFrame, stored: dict[str, DataFrame]) -> dict[str, tuple[DataFrame, list[str]]]:

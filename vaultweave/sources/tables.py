@@ -65,6 +65,7 @@ class VaultStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.base = base.rstrip("/") if base else None
+        self._log: list[dict] | None = None
 
     # Reading -------------------------------------------------------------------------------
 
@@ -81,49 +82,78 @@ class VaultStore:
             return empty(self.spark, name)
         return conform(read_table(self.spark, self.base, name, required=False), name)
 
-    def table(self, name: str, exclude_load: int | None = None) -> DataFrame:
-        """Every row of a table: the snapshot plus all loads, optionally but one."""
+    def table(self, name: str, before_load: int | None = None) -> DataFrame:
+        """Every row of a table: the snapshot plus all loads, or only loads before one."""
         parts = [self.snapshot(name)]
         added = self._appended(name)
         if added is not None:
-            if exclude_load is not None:
-                added = added.where(F.col("load_id") != F.lit(exclude_load))
+            if before_load is not None:
+                added = added.where(F.col("load_id") < F.lit(before_load))
             parts.append(conform(added, name))
         return reduce(DataFrame.unionByName, parts)
 
-    def added(self, name: str, load_id: int) -> DataFrame:
-        """Rows one load appended to a table."""
+    def added(self, name: str, load_ids) -> DataFrame:
+        """Rows one load, or several, appended to a table."""
+        ids = [load_ids] if isinstance(load_ids, int) else list(load_ids)
         added = self._appended(name)
-        if added is None:
+        if added is None or not ids:
             return empty(self.spark, name)
-        return conform(added.where(F.col("load_id") == F.lit(load_id)), name)
+        if len(ids) == 1:
+            return conform(added.where(F.col("load_id") == F.lit(ids[0])), name)
+        return conform(added.where(F.col("load_id").between(min(ids), max(ids))), name)
 
     # Writing -------------------------------------------------------------------------------
 
     def write(self, name: str, rows: DataFrame, load_id: int) -> None:
-        """Replace one load's rows of a table; rerunning the write leaves one copy."""
+        """Replace one load's rows of a table; rerunning the write leaves one copy.
+
+        Rows carrying a ``_round`` column are written to the load of their round instead,
+        replacing exactly the loads that receive rows, in one job.
+        """
+        if "_round" in rows.columns:
+            cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema(name).fields]
+            out = rows.select(*cols, F.col("_round").cast("long").alias("load_id"))
+            out.write.partitionBy("load_id").mode("overwrite").option(
+                "partitionOverwriteMode", "dynamic"
+            ).parquet(f"{self.root}/{name}")
+            return
         path = f"{self.root}/{name}/load_id={load_id}"
         conform(rows, name).write.mode("overwrite").parquet(path)
 
     # Load log ------------------------------------------------------------------------------
 
     def log(self) -> list[dict]:
-        """The load log, one entry per load and state; small, one row per load."""
-        path = f"{self.root}/{self.LOG}"
-        if not list_dir(self.spark, path):
-            return []
-        rows = self.spark.read.parquet(path).collect()
-        return [r.asDict() for r in rows]
+        """The load log, one entry per load and state; small, one row per load.
+
+        Read once per store object and kept until this store records a change.
+        """
+        if self._log is None:
+            path = f"{self.root}/{self.LOG}"
+            if not list_dir(self.spark, path):
+                self._log = []
+            else:
+                self._log = [r.asDict() for r in self.spark.read.parquet(path).collect()]
+        return self._log
+
+    _LOG_DDL = "load_id BIGINT, state STRING, mark BIGINT, load_ts STRING, rec_src STRING"
 
     def record(self, load_id: int, state: str, mark: int | None, load_ts: str, rec_src: str) -> None:
         """Append a state change of a load to the log."""
         row = [(load_id, state, mark, load_ts, rec_src)]
-        ddl = "load_id BIGINT, state STRING, mark BIGINT, load_ts STRING, rec_src STRING"
         path = f"{self.root}/{self.LOG}/load_id={load_id}/state={state}"
-        self.spark.createDataFrame(row, ddl).drop("load_id", "state").coalesce(1).write.mode(
+        self._log = None
+        self.spark.createDataFrame(row, self._LOG_DDL).drop("load_id", "state").coalesce(1).write.mode(
             "overwrite"
         ).parquet(path)
 
+    def record_many(self, entries: list[tuple]) -> None:
+        """Append several state changes to the log in one write."""
+        self._log = None
+        df = self.spark.createDataFrame(entries, self._LOG_DDL)
+        df.repartition("load_id", "state").write.partitionBy("load_id", "state").mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic"
+        ).parquet(f"{self.root}/{self.LOG}")
+
     def committed_mark(self) -> int | None:
         """The last stage batch covered by a finished load, or None."""
         marks = [e["mark"] for e in self.log() if e["state"] == "committed" and e["mark"] is not None]

@@ -22,10 +22,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_dir(spark: SparkSession, path: str) -> bool:
+    """Whether the path is an existing folder."""
+    p, fs = _jvm_path(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
 def list_dir(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries of a folder; empty when it does not exist."""
     p, fs = _jvm_path(spark, path)
-    if not fs.exists(p):
+    if not fs.exists(p) or not fs.getFileStatus(p).isDirectory():
         return []
     return [s.getPath().getName() for s in fs.listStatus(p)]
 

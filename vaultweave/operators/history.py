@@ -117,3 +117,43 @@ def level_transitions(history: DataFrame, bucket_seconds: int = BUCKET_SECONDS)
         F.col("_prev.subscription_level").alias("from_level"),
         F.col("subscription_level").alias("to_level"),
     ).agg(F.count(F.lit(1)).alias("transitions"))
+
+
+def merge_profile_history(
+    stored: DataFrame, events: DataFrame, bucket_seconds: int = BUCKET_SECONDS
+) -> DataFrame:
+    """Merge pending profile updates into a stored profile history.
+
+    ``stored`` has satellite rows (``user_hk``, attributes, ``valid_from``, ``valid_to``);
+    ``events`` are parsed pending stage rows. Only users with pending updates are rebuilt:
+    their stored rows count as observations at their ``valid_from``, ahead of stage rows
+    at the same time. Returns the rebuilt history of those users with ``change``:
+    ``kept`` (stored row unchanged), ``closed`` (stored row, new ``valid_to``) or
+    ``inserted`` (a new state, possibly splitting a stored interval).
+    """
+    pending_obs = profile_observations(events).drop("_event_id")
+    affected = pending_obs.select("user_hk").distinct()
+    old = stored.where(F.col("valid_from").isNotNull()).join(affected, "user_hk", "left_semi")
+    stored_obs = old.select(
+        F.lit(-1).cast("long").alias("id"), "user_hk", "subscription_level", "city",
+        F.col("valid_from").alias("event_time"),
+    )
+    merged = change_history(
+        stored_obs.unionByName(pending_obs), "user_hk", ["subscription_level", "city"], bucket_seconds
+    )
+    before = old.select(
+        "user_hk", "valid_from", F.col("valid_to").alias("_old_to"),
+        F.col("subscription_level").alias("_old_level"), F.col("city").alias("_old_city"),
+    )
+    joined = merged.join(before, ["user_hk", "valid_from"], "left")
+    same_state = F.col("subscription_level").eqNullSafe(F.col("_old_level")) & F.col("city").eqNullSafe(
+        F.col("_old_city")
+    )
+    change = (
+        F.when(F.col("_old_to").isNull() | ~same_state, F.lit("inserted"))
+        .when(F.col("_old_to") == F.col("valid_to"), F.lit("kept"))
+        .otherwise(F.lit("closed"))
+    )
+    return joined.select(
+        "user_hk", "subscription_level", "city", "valid_from", "valid_to", "is_active", change.alias("change")
+    )

@@ -68,3 +68,22 @@ def user_activity_summary(spark: SparkSession, root: str) -> DataFrame:
 def login_profile_pit(spark: SparkSession, root: str) -> DataFrame:
     """Each stored login with the profile state known at its event time."""
     return reports.login_profile_pit(_t(spark, root, "t_link_user_login"), _t(spark, root, "sat_user_profile"))
+
+
+def approx_distinct_content(spark: SparkSession, root: str) -> DataFrame:
+    """Sketched distinct content items per action type in the stored action link."""
+    from pyspark.sql import functions as F
+
+    from vaultweave.operators.approx import distinct_with_exact_small
+
+    rows = _t(spark, root, "t_link_user_action").where(
+        F.col("action_type").isNotNull() & F.col("content_hk").isNotNull()
+    )
+    return distinct_with_exact_small(rows, "action_type", "content_hk", "items")
+
+
+def approx_top_content(spark: SparkSession, root: str) -> DataFrame:
+    """Content items with at least one percent of stored actions, from mergeable summaries."""
+    from vaultweave.operators.approx import heavy_hitters
+
+    return heavy_hitters(_t(spark, root, "t_link_user_action"), "content_hk")

@@ -99,6 +99,18 @@ def approx_ingest_delay_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return audit.approx_ingest_delay_quantiles(_stage(spark, root))
 
 
+def approx_daily_active_users(spark: SparkSession, root: str) -> DataFrame:
+    """Sketched distinct users per event date over all staged events; exact for small days."""
+    from vaultweave.functions.json import json_object_map
+    from vaultweave.operators.approx import distinct_with_exact_small
+
+    m = json_object_map("payload")
+    rows = _stage(spark, root).where(F.col("event_dts").isNotNull()).select(
+        F.to_date("event_dts").alias("event_date"), m.getItem("user_id").alias("user_text")
+    ).where(F.col("user_text").isNotNull())
+    return distinct_with_exact_small(rows, "event_date", "user_text", "users")
+
+
 def stage_hot_keys(spark: SparkSession, root: str) -> DataFrame:
     """Users making up at least one percent of the pending stage."""
     return audit.stage_hot_keys(_stage(spark, root))
@@ -150,3 +162,10 @@ def subscription_transitions(spark: SparkSession, root: str) -> DataFrame:
     """Monthly counts of subscription level changes in the type-2 profile history."""
     h = history.profile_history(stage.parse_events(_stage(spark, root)))
     return history.level_transitions(h)
+
+
+def sat_user_profile_scd2_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Pending profile updates merged into the stored profile satellite as type-2 history."""
+    events = stage.parse_events(stage.pending(_stage(spark, root)))
+    stored = read_table(spark, root, "sat_user_profile")
+    return history.merge_profile_history(stored, events)

@@ -30,12 +30,14 @@ def insert_if_absent(
 ) -> DataFrame:
     """Candidate rows whose key is not in ``stored``; stored rows are never changed.
 
-    With ``broadcast_limit`` set, the candidate key count is checked first and, when within
-    the limit, only the stored keys matching a candidate are shuffled.
+    ``broadcast_limit`` is either a row limit, checked by counting the candidates, or
+    ``True`` when the caller has already proved the candidates small (for instance from one
+    pass that sized every table's candidates at once). Small candidates are broadcast to
+    filter the stored keys map-side, so the stored table is never shuffled whole.
     """
     stored_keys = stored.select(*keys)
-    if broadcast_limit is not None:
+    if broadcast_limit is not None and broadcast_limit is not False:
         cand_keys = candidates.select(*keys)
-        if bounded(cand_keys, broadcast_limit):
+        if broadcast_limit is True or bounded(cand_keys, broadcast_limit):
             stored_keys = stored_keys.join(F.broadcast(cand_keys.distinct()), keys, "left_semi")
     return candidates.join(stored_keys, keys, "left_anti")

@@ -66,25 +66,49 @@ def write_tables(store: VaultStore, events: DataFrame, first_load: int, load_ts,
     def wanted(name):
         return only is None or name in only
 
+    fits = candidates_fit(events, limit)
     for spec in (USER_HUB, PLATFORM_HUB, CONTENT_HUB):
         if wanted(spec.table):
-            rows = loaders.hub_rows(events, spec, stored(spec.table), load_ts, rec_src, limit)
+            rows = loaders.hub_rows(events, spec, stored(spec.table), load_ts, rec_src, fits[spec.table])
             store.write(spec.table, rows, first_load)
     for spec in (LOGIN_LINK, ACTION_LINK):
         if wanted(spec.table):
-            rows = loaders.link_rows(events, spec, stored(spec.table), load_ts, rec_src, limit)
+            rows = loaders.link_rows(events, spec, stored(spec.table), load_ts, rec_src, fits[spec.table])
             store.write(spec.table, rows, first_load)
     if wanted("sat_user_profile"):
-        store.write("sat_user_profile", loaders.profile_rows(events, stored("sat_user_profile"), limit), first_load)
+        rows = loaders.profile_rows(events, stored("sat_user_profile"), fits["sat_user_profile"])
+        store.write("sat_user_profile", rows, first_load)
     if wanted("sat_platform"):
         # Platforms this load adds to the hub count as parents too; the loader adds the
         # batch's own valid platforms to the stored hub.
-        rows = loaders.platform_state_rows(events, stored("sat_platform"), stored("hub_platform"), limit)
+        rows = loaders.platform_state_rows(
+            events, stored("sat_platform"), stored("hub_platform"), fits["sat_platform"]
+        )
         store.write("sat_platform", rows, first_load)
     if wanted("rejects"):
         store.write("rejects", load_rejects(events, stored("hub_platform")), first_load)
 
 
+def candidates_fit(events: DataFrame, limit: int) -> dict[str, bool]:
+    """Whether each table's candidate rows are few enough to broadcast, from one pass.
+
+    Candidate rows bound the distinct candidate keys from above, so a table whose count is
+    within ``limit`` may have its candidate keys broadcast against the stored table.
+    """
+    t = F.col("event_type")
+    conds = {
+        "hub_user": F.col("has_user_id"),
+        "hub_platform": F.col("has_platform"),
+        "hub_content": F.col("has_content_id"),
+        "t_link_user_login": F.col("ok") & (t == LOGIN_LINK.event_type),
+        "t_link_user_action": F.col("ok") & (t == ACTION_LINK.event_type),
+        "sat_user_profile": F.col("ok") & (t == "PROFILE_UPDATE"),
+        "sat_platform": F.col("ok") & (t == "PLATFORM_UPDATE"),
+    }
+    row = events.agg(*[F.count(F.when(c, 1)).alias(n) for n, c in conds.items()]).first()
+    return {n: row[n] <= limit for n in conds}
+
+
 def _run(store, rows, load_id, last, load_ts, rec_src, only=None, mark=True, rounds=None) -> LoadResult:
     events = parse_events(rows)
     load_ids = [load_id]

@@ -66,6 +66,7 @@ class VaultStore:
         self.root = root.rstrip("/")
         self.base = base.rstrip("/") if base else None
         self._log: list[dict] | None = None
+        self._snapshots: dict[str, DataFrame] = {}
 
     # Reading -------------------------------------------------------------------------------
 
@@ -77,10 +78,14 @@ class VaultStore:
         return self.spark.read.schema(ddl).option("basePath", path).parquet(path)
 
     def snapshot(self, name: str) -> DataFrame:
-        """The stored rows of a table as given at ``base``."""
-        if self.base is None:
-            return empty(self.spark, name)
-        return conform(read_table(self.spark, self.base, name, required=False), name)
+        """The stored rows of a table as given at ``base``; the plan is built once per store."""
+        if name not in self._snapshots:
+            if self.base is None:
+                df = empty(self.spark, name)
+            else:
+                df = conform(read_table(self.spark, self.base, name, required=False), name)
+            self._snapshots[name] = df
+        return self._snapshots[name]
 
     def table(self, name: str, before_load: int | None = None) -> DataFrame:
         """Every row of a table: the snapshot plus all loads, or only loads before one."""

@@ -118,6 +118,10 @@ class VaultStore:
         if "_round" in rows.columns:
             cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema(name).fields]
             out = rows.select(*cols, F.col("_round").cast("long").alias("load_id"))
+            # Contiguous rounds per task (a large round split by key) keeps the file count
+            # near one per round instead of one per round per task.
+            n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            out = out.repartitionByRange(n, "load_id", cols[0])
             out.write.partitionBy("load_id").mode("overwrite").option(
                 "partitionOverwriteMode", "dynamic"
             ).parquet(f"{self.root}/{name}")
@@ -144,20 +148,13 @@ class VaultStore:
 
     def record(self, load_id: int, state: str, mark: int | None, load_ts: str, rec_src: str) -> None:
         """Append a state change of a load to the log."""
-        row = [(load_id, state, mark, load_ts, rec_src)]
-        path = f"{self.root}/{self.LOG}/load_id={load_id}/state={state}"
-        self._log = None
-        self.spark.createDataFrame(row, self._LOG_DDL).drop("load_id", "state").coalesce(1).write.mode(
-            "overwrite"
-        ).parquet(path)
+        self.record_many([(load_id, state, mark, load_ts, rec_src)])
 
     def record_many(self, entries: list[tuple]) -> None:
-        """Append several state changes to the log in one write."""
+        """Append state changes to the log as one small file; repeating an entry is harmless."""
         self._log = None
         df = self.spark.createDataFrame(entries, self._LOG_DDL)
-        df.repartition("load_id", "state").write.partitionBy("load_id", "state").mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).parquet(f"{self.root}/{self.LOG}")
+        df.coalesce(1).write.mode("append").parquet(f"{self.root}/{self.LOG}")
 
     def committed_mark(self) -> int | None:
         """The last stage batch covered by a finished load, or None."""

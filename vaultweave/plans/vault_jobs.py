@@ -20,6 +20,7 @@ from vaultweave.model import (
     VAULT_TABLES,
 )
 from vaultweave.operators import loaders
+from vaultweave.operators.joins import BROADCAST_KEY_LIMIT, bounded
 from vaultweave.operators.rejects import known_platform_keys, load_rejects as reject_rows
 from vaultweave.operators.stage import parse_events, pending
 from vaultweave.plans.vault import (
@@ -202,7 +203,14 @@ def key_overlap(spark: SparkSession, root: str) -> DataFrame:
     for table in KEY_OVERLAP_TABLES:
         rows, keys = cands[table]
         per_key = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-        present = stored[table].select(*keys).distinct().withColumn("_stored", F.lit(True))
+        # Only stored keys that match a candidate matter: filter the stored table against
+        # the candidate keys (broadcast when provably small) before deduplicating it.
+        cand_keys = per_key.select(*keys)
+        if bounded(cand_keys, BROADCAST_KEY_LIMIT):
+            cand_keys = F.broadcast(cand_keys)
+        present = (
+            stored[table].select(*keys).join(cand_keys, keys, "left_semi").distinct().withColumn("_stored", F.lit(True))
+        )
         flagged = per_key.join(present, keys, "left")
         parts.append(
             flagged.agg(

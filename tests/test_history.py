@@ -77,3 +77,29 @@ def test_small_buckets_change_nothing(spark, root, events):
     a = {tuple(r) for r in profile_history(ev, bucket_seconds=60).collect()}
     b = {tuple(r) for r in profile_history(ev, bucket_seconds=86400 * 30).collect()}
     assert a == b
+
+
+def test_version_regressions(spark, root, events):
+    def convert(a):
+        return (a[0], {"true": True, "false": False}.get(a[1]))
+
+    def parts(v):
+        v = v[1:] if v and v[0] in "vV" else v
+        try:
+            return [int(p) for p in v.split(".")] if v else None
+        except ValueError:
+            return None
+
+    h = brute.history(events, "PLATFORM_UPDATE", "platform", ["version", "is_stable"], convert)
+    by = {}
+    for row in h:
+        by.setdefault(row[0], []).append(row)
+    want = set()
+    for p, seq in by.items():
+        seq.sort(key=lambda r: r[3])
+        for a, b in zip(seq, seq[1:]):
+            pa, pb = parts(a[1]), parts(b[1])
+            if pa is not None and pb is not None and pb < pa:
+                want.add((p, a[1], b[1], b[2], b[3]))
+    got = {tuple(r) for r in stage_jobs.platform_version_regressions(spark, root).collect()}
+    assert got == want

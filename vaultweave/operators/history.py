@@ -157,3 +157,31 @@ def merge_profile_history(
     return joined.select(
         "user_hk", "subscription_level", "city", "valid_from", "valid_to", "is_active", change.alias("change")
     )
+
+
+def version_parts(text) -> F.Column:
+    """A dotted version as an array of integers, for numeric comparison (``5.10`` > ``5.9``).
+
+    A leading ``v`` is ignored; a part that is not a number makes the whole value NULL.
+    """
+    t = F.regexp_replace(F.col(text) if isinstance(text, str) else text, r"^[vV]", "")
+    parts = F.split(t, r"\.")
+    return F.when(t.rlike(r"^[0-9]+(\.[0-9]+)*$"), F.transform(parts, lambda p: p.cast("int")))
+
+
+def version_regressions(history: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+    """Platform history rows whose version is numerically lower than the previous state's."""
+    h = history.select(
+        "platform_hk", "current_version", "is_stable", F.col("valid_from").alias("event_time"), F.lit(0).alias("id")
+    )
+    prev = carry_last(
+        h, "platform_hk", "event_time", [], F.struct("current_version"), "_prev", bucket_seconds=bucket_seconds
+    )
+    now, before = version_parts("current_version"), version_parts(F.col("_prev.current_version"))
+    return prev.where(now.isNotNull() & before.isNotNull() & (now < before)).select(
+        "platform_hk",
+        F.col("_prev.current_version").alias("from_version"),
+        F.col("current_version").alias("to_version"),
+        "is_stable",
+        F.col("event_time").alias("valid_from"),
+    )

@@ -169,3 +169,9 @@ def sat_user_profile_scd2_merge(spark: SparkSession, root: str) -> DataFrame:
     events = stage.parse_events(stage.pending(_stage(spark, root)))
     stored = read_table(spark, root, "sat_user_profile")
     return history.merge_profile_history(stored, events)
+
+
+def platform_version_regressions(spark: SparkSession, root: str) -> DataFrame:
+    """Platform releases that moved to a lower version than the state before them."""
+    h = history.platform_history(stage.parse_events(_stage(spark, root)))
+    return history.version_regressions(h)

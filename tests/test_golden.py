@@ -121,3 +121,20 @@ def test_type2_history_with_late_event(spark):
         ("free", "Moscow", 12, end, True),
         ("basic", None, 7, end, True),
     }
+
+
+def test_fail_mode_stops_before_marking(spark, store):
+    from vaultweave.plans.vault import RejectedRows
+
+    bad = stage_rows(spark, {1}).limit(1).selectExpr(
+        "100 AS id", "'LOGIN' AS event_type", "'{bad' AS payload", "event_dts", "load_dts", "is_processed", "batch_id"
+    )
+    with pytest.raises(RejectedRows):
+        load_vault(store, stage_rows(spark, {1}).unionByName(bad), on_error="fail")
+    assert store.unfinished() is not None
+
+
+def test_created_tables_are_empty_and_typed(spark, store):
+    store.create()
+    for t in VAULT_TABLES:
+        assert store.table(t).count() == 0

@@ -109,7 +109,12 @@ def candidates_fit(events: DataFrame, limit: int) -> dict[str, bool]:
     return {n: row[n] <= limit for n in conds}
 
 
-def _run(store, rows, load_id, last, load_ts, rec_src, only=None, mark=True, rounds=None) -> LoadResult:
+class RejectedRows(RuntimeError):
+    """A load run with ``on_error="fail"`` met stage rows that a loader refuses."""
+
+
+def _run(store, rows, load_id, last, load_ts, rec_src, only=None, mark=True, rounds=None,
+         on_error: str = "quarantine") -> LoadResult:
     events = parse_events(rows)
     load_ids = [load_id]
     if rounds is not None:
@@ -122,6 +127,8 @@ def _run(store, rows, load_id, last, load_ts, rec_src, only=None, mark=True, rou
     if rounds is not None:
         load_ids = [r["_round"] for r in rounds.select("_round").collect()]
     finished = only is None or set(only) >= set(REPORT_TABLES)
+    if on_error == "fail" and not store.added("rejects", load_ids).isEmpty():
+        raise RejectedRows(f"load {load_id} refused stage rows; see {store.root}/rejects/load_id={load_id}")
     if mark and finished:
         store.record(load_id, "committed", last, load_ts, rec_src)
     return LoadResult(load_ids, last, store)
@@ -134,9 +141,13 @@ def load_vault(
     rec_src: str = JOB_REC_SRC,
     only: set[str] | None = None,
     mark: bool = True,
+    on_error: str = "quarantine",
 ) -> LoadResult:
     """Load the pending stage rows into the vault and mark them processed.
 
+    With ``on_error="fail"`` a load that refuses any row stops before marking, leaving the
+    refused rows in the quarantine and the load open; the default quarantines and goes on.
+
     ``stage`` defaults to the store's stage. The pending set is fixed at the start: pending
     rows up to the greatest pending batch, so rows staged meanwhile stay pending. A started
     load that did not commit is resumed instead, with its own settings. ``only`` limits the
@@ -152,7 +163,7 @@ def load_vault(
         last = pending(st).agg(F.max("batch_id")).first()[0]
         store.record(load_id, "started", last, load_ts, rec_src)
     rows = pending(st).where(F.col("batch_id") <= last) if last is not None else pending(st).limit(0)
-    return _run(store, rows, load_id, last, load_ts, rec_src, only, mark)
+    return _run(store, rows, load_id, last, load_ts, rec_src, only, mark, on_error=on_error)
 
 
 def replay_load(store: VaultStore, rows: DataFrame, load_ts: str, rec_src: str = JOB_REC_SRC) -> LoadResult:
@@ -195,6 +206,7 @@ def full_load(
 ) -> LoadResult:
     """Build the whole vault from every stage row into empty tables, in one load."""
     store = VaultStore(spark, root, base=None)
+    store.create()
     everything = stage.withColumn("is_processed", F.lit(False))
     return load_vault(store, everything, load_ts, rec_src)
 

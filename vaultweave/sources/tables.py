@@ -129,6 +129,13 @@ class VaultStore:
         path = f"{self.root}/{name}/load_id={load_id}"
         conform(rows, name).write.mode("overwrite").parquet(path)
 
+    def create(self, tables=VAULT_TABLES) -> None:
+        """Create the vault tables empty, typed, as load 0, so readers see their schemas."""
+        for name in tables:
+            path = f"{self.root}/{name}/load_id=0"
+            if not path_exists(self.spark, path):
+                empty(self.spark, name).write.mode("overwrite").parquet(path)
+
     # Load log ------------------------------------------------------------------------------
 
     def log(self) -> list[dict]:

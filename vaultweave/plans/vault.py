@@ -13,6 +13,7 @@ payload is parsed once per load.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -67,26 +68,42 @@ def write_tables(store: VaultStore, events: DataFrame, first_load: int, load_ts,
         return only is None or name in only
 
     fits = candidates_fit(events, limit)
-    for spec in (USER_HUB, PLATFORM_HUB, CONTENT_HUB):
-        if wanted(spec.table):
-            rows = loaders.hub_rows(events, spec, stored(spec.table), load_ts, rec_src, fits[spec.table])
-            store.write(spec.table, rows, first_load)
-    for spec in (LOGIN_LINK, ACTION_LINK):
-        if wanted(spec.table):
-            rows = loaders.link_rows(events, spec, stored(spec.table), load_ts, rec_src, fits[spec.table])
-            store.write(spec.table, rows, first_load)
+    hubs = {
+        spec.table: loaders.hub_rows(events, spec, stored(spec.table), load_ts, rec_src, fits[spec.table])
+        for spec in (USER_HUB, PLATFORM_HUB, CONTENT_HUB)
+        if wanted(spec.table)
+    }
+    write_all(store, hubs, first_load)
+    rest = {
+        spec.table: loaders.link_rows(events, spec, stored(spec.table), load_ts, rec_src, fits[spec.table])
+        for spec in (LOGIN_LINK, ACTION_LINK)
+        if wanted(spec.table)
+    }
     if wanted("sat_user_profile"):
-        rows = loaders.profile_rows(events, stored("sat_user_profile"), fits["sat_user_profile"])
-        store.write("sat_user_profile", rows, first_load)
+        rest["sat_user_profile"] = loaders.profile_rows(events, stored("sat_user_profile"), fits["sat_user_profile"])
     if wanted("sat_platform"):
         # Platforms this load adds to the hub count as parents too; the loader adds the
         # batch's own valid platforms to the stored hub.
-        rows = loaders.platform_state_rows(
+        rest["sat_platform"] = loaders.platform_state_rows(
             events, stored("sat_platform"), stored("hub_platform"), fits["sat_platform"]
         )
-        store.write("sat_platform", rows, first_load)
     if wanted("rejects"):
-        store.write("rejects", load_rejects(events, stored("hub_platform")), first_load)
+        rest["rejects"] = load_rejects(events, stored("hub_platform"))
+    write_all(store, rest, first_load)
+
+
+def write_all(store: VaultStore, tables: dict[str, DataFrame], load_id: int) -> None:
+    """Write independent tables as concurrent Spark jobs, and wait for all of them.
+
+    Each write is one job; submitting them together lets the scheduler fill the cluster
+    with several small writes instead of running them one after another.
+    """
+    if not tables:
+        return
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        futures = [pool.submit(store.write, name, rows, load_id) for name, rows in tables.items()]
+        for f in futures:
+            f.result()
 
 
 def candidates_fit(events: DataFrame, limit: int) -> dict[str, bool]:

@@ -131,11 +131,16 @@ class VaultStore:
 
     def create(self, tables=VAULT_TABLES) -> None:
         """Create the vault tables empty, typed, as load 0, so readers see their schemas."""
-        for name in tables:
+        from concurrent.futures import ThreadPoolExecutor
+
+        def make(name: str) -> None:
             path = f"{self.root}/{name}/load_id=0"
             if not path_exists(self.spark, path):
                 empty(self.spark, name).write.mode("overwrite").parquet(path)
 
+        with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+            list(pool.map(make, tables))
+
     # Load log ------------------------------------------------------------------------------
 
     def log(self) -> list[dict]:

@@ -69,3 +69,14 @@ def test_history_job_equals_operator(spark, root):
     a = {tuple(r) for r in stage_jobs.sat_user_profile_scd2(spark, root).collect()}
     b = {tuple(r) for r in profile_history(parse_events(read_table(spark, root, "stg_events"))).collect()}
     assert a == b
+
+
+def test_topic_to_vault_equals_stage_then_load(spark, root):
+    from vaultweave.plans.vault import load_vault
+    from vaultweave.sources.tables import VaultStore
+
+    streamed = dict(tuple(r) for r in stream_jobs.stream_topic_to_vault(spark, root).collect())
+    staged = stream_jobs.stage_from_topic_job(spark, root).drop("partition", "offset")
+    store = VaultStore(spark, new_run_folder(spark, "stage_then_load"), base=root)
+    once = dict(tuple(r) for r in load_vault(store, staged).rows_added().collect())
+    assert streamed == once

@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from vaultweave.functions.casts import int32_id
 from vaultweave.functions.hashing import hash_diff, hash_key
 from vaultweave.model import (
-    ACTION,
+    ACTION_LINK,
     END_OF_TIME,
-    LOGIN,
+    LOGIN_LINK,
     MAX_CITY,
     MAX_LEVEL,
     MAX_VERSION,
@@ -210,8 +210,6 @@ def new_row_sources(events: DataFrame, stored: dict[str, DataFrame]) -> DataFram
 
     ``stored`` maps table names to the stored tables (``hub_platform`` included).
     """
-    from vaultweave.model import ACTION_LINK, LOGIN_LINK
-
     parts = []
     for spec in (LOGIN_LINK, ACTION_LINK):
         first = first_per_key(link_candidates(events, spec), [spec.hk])
@@ -228,8 +226,6 @@ def new_row_sources(events: DataFrame, stored: dict[str, DataFrame]) -> DataFram
 
 
 __all__ = [
-    "ACTION",
-    "LOGIN",
     "first_per_key",
     "hub_rows",
     "link_rows",

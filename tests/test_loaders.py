@@ -69,3 +69,19 @@ def test_rejects(spark, root, events):
     want = brute.rejects(events, brute.rows(root, "hub_platform"))
     got = {tuple(r) for r in vault_jobs.load_rejects(spark, root).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("table", ["hub_user", "hub_platform", "t_link_user_login", "sat_user_profile", "sat_platform"])
+def test_single_loader_rejects(spark, root, events, table):
+    from vaultweave.operators.rejects import loader_rejects
+    from vaultweave.operators.stage import parse_events, pending
+    from vaultweave.sources.tables import read_table
+
+    ev = parse_events(pending(read_table(spark, root, "stg_events")))
+    mine = {tuple(r) for r in loader_rejects(ev, table, read_table(spark, root, "hub_platform")).collect()}
+    every = brute.rejects(events, brute.rows(root, "hub_platform"))
+    assert mine <= every
+    if table == "t_link_user_login":
+        null_user = {e["id"] for e in events if e["ok"] and e["event_type"] == "LOGIN"
+                     and "user_id" in e["has"] and e["f"].get("user_id") is None}
+        assert not {i for i, _ in mine} & null_user

@@ -86,3 +86,49 @@ def load_rejects(events: DataFrame, stored_platform_hub: DataFrame) -> DataFrame
     by_row = events.select("id", *extra, F.explode(reasons).alias("reason"))
     orphans = orphan_platform_updates(events, known_platform_keys(events, stored_platform_hub))
     return by_row.unionByName(orphans.select("id", *extra, F.lit("orphan_platform").alias("reason")))
+
+
+def loader_rejects(events: DataFrame, table: str, stored_platform_hub: DataFrame) -> DataFrame:
+    """The (stage id, reason) rows one loader refuses, exactly as that loader decides.
+
+    Hubs refuse rows whose key is present but unusable; links refuse rows of their type
+    without an event id or with a non-null user id that is not valid; the profile satellite
+    refuses updates without a valid user or with over-long attributes; the platform satellite
+    refuses updates without a platform or time, with an over-long version, or whose platform
+    is in no hub.
+    """
+    ok = F.col("ok")
+    user_bad_if_set = F.col("has_user_id") & F.col("f_user_id").isNotNull() & int32_id("f_user_id").isNull()
+    if table in ("hub_user", "hub_content", "hub_platform"):
+        field = {"hub_user": "user_id", "hub_content": "content_id", "hub_platform": "platform"}[table]
+        bad = bad_name(field) if field == "platform" else bad_id(field)
+        checks = {f"bad_{field}": ok & bad}
+    elif table in ("t_link_user_login", "t_link_user_action"):
+        etype = LOGIN if table == "t_link_user_login" else ACTION
+        typed = ok & _type_is(etype)
+        checks = {"no_event_id": typed & F.col("f_event_id").isNull(), "bad_user_id": typed & user_bad_if_set}
+    elif table == "sat_user_profile":
+        typed = ok & _type_is(PROFILE_UPDATE)
+        checks = {
+            "no_user": typed & F.col("f_user_id").isNull(),
+            "bad_user_id": typed & F.col("f_user_id").isNotNull() & int32_id("f_user_id").isNull(),
+            "long_level": typed & _longer("f_subscription_level", MAX_LEVEL),
+            "long_city": typed & _longer("f_city", MAX_CITY),
+        }
+    elif table == "sat_platform":
+        typed = ok & _type_is(PLATFORM_UPDATE)
+        checks = {
+            "bad_platform": typed & F.col("f_platform").isNull(),
+            "long_version": typed & _longer("f_version", MAX_VERSION),
+            "no_time": typed & F.col("f_timestamp").isNull(),
+        }
+    else:
+        raise ValueError(f"no loader for {table!r}")
+    reasons = F.array_compact(F.array(*[F.when(c, F.lit(code)) for code, c in checks.items()]))
+    rows = events.select("id", F.explode(reasons).alias("reason"))
+    if table == "sat_platform":
+        orphans = orphan_platform_updates(
+            events.where(F.col("f_platform").isNotNull()), known_platform_keys(events, stored_platform_hub)
+        )
+        rows = rows.unionByName(orphans.select("id", F.lit("orphan_platform").alias("reason")))
+    return rows

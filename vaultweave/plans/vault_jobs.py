@@ -21,7 +21,7 @@ from vaultweave.model import (
 )
 from vaultweave.operators import loaders
 from vaultweave.operators.joins import BROADCAST_KEY_LIMIT, bounded
-from vaultweave.operators.rejects import known_platform_keys, load_rejects as reject_rows
+from vaultweave.operators.rejects import known_platform_keys, load_rejects as reject_rows, loader_rejects
 from vaultweave.operators.stage import parse_events, pending
 from vaultweave.plans.vault import (
     JOB_LOAD_TS,
@@ -35,18 +35,6 @@ from vaultweave.plans.vault import (
 from vaultweave.session import new_run_folder
 from vaultweave.sources.tables import VaultStore, read_table, union_all
 
-# Reasons each loader refuses a row for, as codes of the quarantine.
-LOADER_REASONS = {
-    "hub_user": ("bad_user_id",),
-    "hub_platform": ("bad_platform",),
-    "hub_content": ("bad_content_id",),
-    "t_link_user_login": ("no_event_id", "bad_user_id"),
-    "t_link_user_action": ("no_event_id", "bad_user_id"),
-    "sat_user_profile": ("no_user", "bad_user_id", "long_level", "long_city"),
-    "sat_platform": ("bad_platform", "long_version", "no_time", "orphan_platform"),
-}
-
-
 def _store(spark: SparkSession, root: str, job: str) -> VaultStore:
     return VaultStore(spark, new_run_folder(spark, job), base=root)
 
@@ -68,10 +56,7 @@ def _single_table(spark: SparkSession, root: str, table: str, rows_of) -> DataFr
     events = _pending_events(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         store.write(table, rows_of(events, store), 1)
-        rejects = reject_rows(events, store.table("hub_platform")).where(
-            F.col("reason").isin(*LOADER_REASONS[table])
-        )
-        store.write("rejects", rejects, 1)
+        store.write("rejects", loader_rejects(events, table, store.table("hub_platform")), 1)
     finally:
         events.unpersist()
     return store.added(table, 1)

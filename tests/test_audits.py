@@ -191,3 +191,27 @@ def test_mark_processed(spark, root, stage):
     assert got == {r["id"]: r["is_processed"] or r["batch_id"] <= last for r in stage}
     again = {r[0]: r[1] for r in stage_jobs.mark_processed(spark, root, last).collect()}
     assert again == got
+
+
+def test_hub_load_latency(spark, root, events):
+    firsts = {}
+    for e in events:
+        if e["event_dts"] is None and not e["ok"]:
+            continue
+        t = brute.wall(e["f"].get("timestamp")) if e["ok"] else None
+        if t is None:
+            continue
+        for field, table in (("user_id", "hub_user"), ("platform", "hub_platform"), ("content_id", "hub_content")):
+            if field in e["has"]:
+                k = (table, brute.md5(e["f"].get(field)))
+                firsts[k] = min(firsts.get(k, t), t)
+    want = set()
+    for table, hk in (("hub_user", "user_hk"), ("hub_platform", "platform_hk"), ("hub_content", "content_hk")):
+        for r in brute.rows(root, table):
+            t = firsts.get((table, r[hk]))
+            if t is not None:
+                want.add((table, r[hk], t, r["load_dts"], int((r["load_dts"] - t).total_seconds() // 1) if r["load_dts"] >= t else -int((t - r["load_dts"]).total_seconds() // 1)))
+    got = {tuple(r) for r in vault_jobs.hub_load_latency(spark, root).collect()}
+    assert {g[:4] for g in got} == {w[:4] for w in want}
+    for g in got:
+        assert abs(g[4] - (g[3] - g[2]).total_seconds()) < 1

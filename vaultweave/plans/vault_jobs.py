@@ -19,6 +19,7 @@ from vaultweave.model import (
     USER_HUB,
     VAULT_TABLES,
 )
+from vaultweave.functions.hashing import hash_key
 from vaultweave.operators import loaders
 from vaultweave.operators.joins import BROADCAST_KEY_LIMIT, bounded
 from vaultweave.operators.rejects import known_platform_keys, load_rejects as reject_rows, loader_rejects
@@ -240,3 +241,31 @@ def returning_profile_states(spark: SparkSession, root: str) -> DataFrame:
     return per_pair.join(held, ["user_hk", "hash_diff"]).select(
         "user_hk", "hash_diff", "events", "first_event_time", "stored_valid_from"
     )
+
+
+def hub_load_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Per stored hub row whose key occurs in the stage: seconds from its first event to its load.
+
+    The first event time per key is a map-side-combined minimum over the stage's accepted hub
+    candidates, so a hot key costs one row per task; only then is it joined to its hub.
+    """
+    events = parse_events(read_table(spark, root, "stg_events"))
+    parts = []
+    for spec in (USER_HUB, PLATFORM_HUB, CONTENT_HUB):
+        first = (
+            events.where(F.col(f"has_{spec.field}") & F.col("event_time").isNotNull())
+            .select(hash_key(f"f_{spec.field}").alias("hk"), "event_time")
+            .groupBy("hk")
+            .agg(F.min("event_time").alias("first_event_time"))
+        )
+        hub = read_table(spark, root, spec.table).select(F.col(spec.hk).alias("hk"), "load_dts")
+        parts.append(
+            hub.join(first, "hk").select(
+                F.lit(spec.table).alias("hub_table"),
+                "hk",
+                "first_event_time",
+                "load_dts",
+                F.timestamp_diff("SECOND", F.col("first_event_time"), F.col("load_dts")).alias("lag_seconds"),
+            )
+        )
+    return union_all(parts)

@@ -138,3 +138,14 @@ def test_created_tables_are_empty_and_typed(spark, store):
     store.create()
     for t in VAULT_TABLES:
         assert store.table(t).count() == 0
+
+
+def test_rows_staged_during_a_load_stay_pending(spark, store):
+    # The first attempt writes the hubs only and stops; batch 3 is staged before the rerun.
+    load_vault(store, stage_rows(spark, {1, 2}), only={"hub_user", "hub_platform", "hub_content"}, mark=False)
+    assert store.unfinished() is not None
+    resumed = load_vault(store, stage_rows(spark, {1, 2, 3}))
+    assert resumed.mark == 2 and store.unfinished() is None
+    assert sizes(store) == AFTER[2]
+    third = load_vault(store, stage_rows(spark, {1, 2, 3}))
+    assert third.mark == 3 and sizes(store) == AFTER[3]

@@ -172,6 +172,10 @@ def load_vault(
     """
     resume = store.unfinished()
     st = stage if stage is not None else store.stage()
+    done = store.committed_mark()
+    if stage is not None and done is not None:
+        # Batches that committed loads covered are processed, whatever the given flags say.
+        st = st.withColumn("is_processed", F.col("is_processed") | (F.col("batch_id") <= done))
     if resume is not None:
         load_id, last = resume["load_id"], resume["mark"]
         load_ts, rec_src = resume["load_ts"], resume["rec_src"]

@@ -51,3 +51,53 @@ SELECT topic, "partition", count(*) AS frames, count(DISTINCT "offset") AS disti
        count(*) - count(DISTINCT "offset") AS repeated
 FROM topic_records GROUP BY topic, "partition"
 """
+
+# A payload is a clean object when it is valid JSON, an object, and no top-level key repeats.
+_CLEAN = """json_valid(payload) AND json_type(payload) = 'OBJECT'
+  AND len(json_keys(payload)) = len(list_distinct(json_keys(payload)))"""
+
+HASH_KEYS_SQL = f"""
+SELECT id,
+       md5(json_extract_string(payload, '$.event_id')) AS event_hk,
+       md5(json_extract_string(payload, '$.user_id')) AS user_hk,
+       md5(json_extract_string(payload, '$.platform')) AS platform_hk,
+       md5(json_extract_string(payload, '$.content_id')) AS content_hk
+FROM stg_events WHERE {_CLEAN}
+"""
+
+USER_ID_CAST_SQL = f"""
+WITH t AS (
+  SELECT id, json_extract_string(payload, '$.user_id') AS user_id_text
+  FROM stg_events WHERE {_CLEAN} AND json_exists(payload, '$.user_id')
+), v AS (
+  SELECT id, user_id_text,
+         CASE WHEN regexp_full_match(user_id_text, '[+-]?[0-9]+')
+              THEN TRY_CAST(user_id_text AS HUGEINT) END AS n
+  FROM t
+)
+SELECT id, user_id_text,
+       CASE WHEN n BETWEEN -2147483648 AND 2147483647 THEN CAST(n AS INTEGER) END AS user_id,
+       coalesce(n BETWEEN -2147483648 AND 2147483647, false) AS valid
+FROM v
+"""
+
+PROFILE_HASH_DIFF_SQL = f"""
+WITH p AS (
+  SELECT id, json_extract_string(payload, '$.subscription_level') AS subscription_level,
+         json_extract_string(payload, '$.city') AS city
+  FROM stg_events WHERE event_type = 'PROFILE_UPDATE' AND {_CLEAN}
+)
+SELECT id, subscription_level, city, md5(concat_ws('', subscription_level, city)) AS hash_diff FROM p
+"""
+
+STAGE_HOT_KEYS_SQL = """
+WITH u AS (
+  SELECT json_extract_string(payload, '$.user_id') AS user_id_text
+  FROM stg_events
+  WHERE NOT is_processed AND json_valid(payload) AND json_type(payload) = 'OBJECT'
+), c AS (
+  SELECT user_id_text, count(*) AS rows FROM u WHERE user_id_text IS NOT NULL GROUP BY 1
+)
+SELECT user_id_text, rows, rows / (SELECT sum(rows) FROM c) AS share
+FROM c WHERE rows / (SELECT sum(rows) FROM c) >= 0.01
+"""

@@ -5,7 +5,7 @@ Rows carry the load time and source the packaged jobs stamp (``JOB_LOAD_TS``, ``
 
 from vaultweave.plans.vault import JOB_LOAD_TS, JOB_REC_SRC
 
-_CLEAN = """json_valid(payload) AND json_type(payload) = 'OBJECT'
+CLEAN_OBJECT = """json_valid(payload) AND json_type(payload) = 'OBJECT'
   AND len(json_keys(payload)) = len(list_distinct(json_keys(payload)))"""
 
 _STAMP = f"TIMESTAMP '{JOB_LOAD_TS}' AS load_dts, '{JOB_REC_SRC}' AS rec_src"
@@ -17,7 +17,7 @@ def _int32(t: str) -> str:
     return f"CASE WHEN ({n}) BETWEEN -2147483648 AND 2147483647 THEN CAST(({n}) AS INTEGER) END"
 
 
-def _wall(t: str) -> str:
+def wall_clock(t: str) -> str:
     """SQL for an ISO timestamp text read as wall-clock time, offset dropped."""
     iso = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}(:?\d{2})?)?$"
     frac = rf"coalesce(substr(nullif(regexp_extract({t}, 'T\d{{2}}:\d{{2}}:\d{{2}}(\.\d+)', 1), ''), 1, 7), '')"
@@ -34,7 +34,7 @@ def _hub(field: str, hk: str, value: str, table: str, kind: str) -> str:
     return f"""
 WITH p AS (
   SELECT {t} AS t FROM stg_events
-  WHERE NOT is_processed AND {_CLEAN} AND json_exists(payload, '$.{field}')
+  WHERE NOT is_processed AND {CLEAN_OBJECT} AND json_exists(payload, '$.{field}')
 ), c AS (
   SELECT DISTINCT md5(t) AS {hk}, {val} AS {value} FROM p WHERE {ok}
 )
@@ -56,9 +56,9 @@ def _link(etype: str, hk: str, table: str, hubs: list[tuple[str, str]], attrs: l
     out = ", ".join([name for name, _ in hubs] + attrs)
     return f"""
 WITH c AS (
-  SELECT id, md5({f('event_id')}) AS {hk}, {cols}, {_wall(f('timestamp'))} AS event_dts
+  SELECT id, md5({f('event_id')}) AS {hk}, {cols}, {wall_clock(f('timestamp'))} AS event_dts
   FROM stg_events
-  WHERE NOT is_processed AND event_type = '{etype}' AND {_CLEAN}
+  WHERE NOT is_processed AND event_type = '{etype}' AND {CLEAN_OBJECT}
     AND {f('event_id')} IS NOT NULL AND NOT {user_bad}
 ), r AS (SELECT *, row_number() OVER (PARTITION BY {hk} ORDER BY id) AS rn FROM c)
 SELECT {hk}, {out}, event_dts, {_STAMP}
@@ -79,9 +79,9 @@ WITH p AS (
   SELECT id, json_extract_string(payload, '$.user_id') AS u,
          json_extract_string(payload, '$.subscription_level') AS subscription_level,
          json_extract_string(payload, '$.city') AS city,
-         {_wall("json_extract_string(payload, '$.timestamp')")} AS valid_from
+         {wall_clock("json_extract_string(payload, '$.timestamp')")} AS valid_from
   FROM stg_events
-  WHERE NOT is_processed AND event_type = 'PROFILE_UPDATE' AND {_CLEAN}
+  WHERE NOT is_processed AND event_type = 'PROFILE_UPDATE' AND {CLEAN_OBJECT}
 ), c AS (
   SELECT id, md5(u) AS user_hk, md5(concat_ws('', subscription_level, city)) AS hash_diff,
          subscription_level, city, valid_from

@@ -17,9 +17,13 @@ def _int32(t: str) -> str:
     return f"CASE WHEN ({n}) BETWEEN -2147483648 AND 2147483647 THEN CAST(({n}) AS INTEGER) END"
 
 
+# ISO-8601 date-time: date, 'T', time, optional fraction, optional offset.
+ISO_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}(:?\d{2})?)?$"
+
+
 def wall_clock(t: str) -> str:
     """SQL for an ISO timestamp text read as wall-clock time, offset dropped."""
-    iso = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}(:?\d{2})?)?$"
+    iso = ISO_PATTERN
     frac = rf"coalesce(substr(nullif(regexp_extract({t}, 'T\d{{2}}:\d{{2}}:\d{{2}}(\.\d+)', 1), ''), 1, 7), '')"
     parts = rf"regexp_extract({t}, '^(\d{{4}}-\d{{2}}-\d{{2}})', 1) || ' ' || regexp_extract({t}, 'T(\d{{2}}:\d{{2}}:\d{{2}})', 1) || {frac}"
     return f"CASE WHEN regexp_full_match({t}, '{iso}') THEN TRY_CAST({parts} AS TIMESTAMP) END"

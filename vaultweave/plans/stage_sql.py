@@ -101,3 +101,38 @@ WITH u AS (
 SELECT user_id_text, rows, rows / (SELECT sum(rows) FROM c) AS share
 FROM c WHERE rows / (SELECT sum(rows) FROM c) >= 0.01
 """
+
+KEY_PRESENCE_SQL = """
+WITH p AS (
+  SELECT event_type, payload FROM stg_events
+  WHERE NOT is_processed AND json_valid(payload) AND json_type(payload) = 'OBJECT'
+), k AS (
+  SELECT unnest(['user_id', 'platform', 'content_id']) AS key_name, event_type, payload FROM p
+)
+SELECT key_name, event_type, count(*) AS with_key,
+       count(*) FILTER (WHERE json_type(json_extract(payload, '$.' || key_name)) = 'NULL') AS null_value
+FROM k WHERE json_exists(payload, '$.' || key_name)
+GROUP BY key_name, event_type
+"""
+
+EVENT_TIME_CAST_SQL = f"""
+WITH p AS (
+  SELECT id, event_dts, json_extract_string(payload, '$.timestamp') AS ts_text
+  FROM stg_events WHERE {_CLEAN}
+), w AS (
+  SELECT *, {{wall}} AS event_time,
+         CASE WHEN regexp_full_match(ts_text, '{{iso}}')
+              THEN nullif(regexp_extract(ts_text, '(Z|[+-]\\d{{{{2}}}}(:?\\d{{{{2}}}})?)$', 1), '') END AS zone_offset
+  FROM p
+)
+SELECT id, ts_text, event_time, zone_offset, event_time IS NOT DISTINCT FROM event_dts AS agrees FROM w
+"""
+
+
+def _event_time_cast_sql() -> str:
+    from vaultweave.plans.loader_sql import ISO_PATTERN, wall_clock
+
+    return EVENT_TIME_CAST_SQL.format(wall=wall_clock("ts_text"), iso=ISO_PATTERN)
+
+
+EVENT_TIME_CAST_SQL = _event_time_cast_sql()

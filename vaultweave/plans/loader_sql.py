@@ -99,3 +99,42 @@ FROM r
 WHERE rn = 1 AND NOT EXISTS (
   SELECT 1 FROM sat_user_profile s WHERE s.user_hk = r.user_hk AND s.hash_diff = r.hash_diff)
 """
+
+
+def _text(k: str) -> str:
+    return f"json_extract_string(payload, '$.{k}')"
+
+
+def _bad_id(k: str) -> str:
+    return f"(json_exists(payload, '$.{k}') AND ({_int32(_text(k))}) IS NULL)"
+
+
+LOAD_REJECTS_SQL = f"""
+WITH p AS (
+  SELECT id, event_type, payload,
+         coalesce(json_valid(payload) AND json_type(payload) = 'OBJECT'
+                  AND len(json_keys(payload)) = len(list_distinct(json_keys(payload))), false) AS ok
+  FROM stg_events WHERE NOT is_processed
+), c AS (SELECT * FROM p WHERE ok),
+known AS (
+  SELECT platform_hk FROM hub_platform
+  UNION
+  SELECT md5({_text('platform')}) FROM c
+  WHERE json_exists(payload, '$.platform') AND {_text('platform')} IS NOT NULL AND length({_text('platform')}) <= 50
+)
+SELECT id, 'bad_payload' AS reason FROM p WHERE NOT ok
+UNION ALL SELECT id, 'bad_user_id' FROM c WHERE {_bad_id('user_id')}
+UNION ALL SELECT id, 'bad_content_id' FROM c WHERE {_bad_id('content_id')}
+UNION ALL SELECT id, 'bad_platform' FROM c
+  WHERE json_exists(payload, '$.platform') AND ({_text('platform')} IS NULL OR length({_text('platform')}) > 50)
+UNION ALL SELECT id, 'no_event_id' FROM c WHERE event_type IN ('LOGIN', 'ACTION') AND {_text('event_id')} IS NULL
+UNION ALL SELECT id, 'no_user' FROM c WHERE event_type = 'PROFILE_UPDATE' AND {_text('user_id')} IS NULL
+UNION ALL SELECT id, 'long_level' FROM c
+  WHERE event_type = 'PROFILE_UPDATE' AND length({_text('subscription_level')}) > 20
+UNION ALL SELECT id, 'long_city' FROM c WHERE event_type = 'PROFILE_UPDATE' AND length({_text('city')}) > 50
+UNION ALL SELECT id, 'long_version' FROM c WHERE event_type = 'PLATFORM_UPDATE' AND length({_text('version')}) > 20
+UNION ALL SELECT id, 'no_time' FROM c WHERE event_type = 'PLATFORM_UPDATE' AND {_text('timestamp')} IS NULL
+UNION ALL SELECT id, 'orphan_platform' FROM c
+  WHERE event_type = 'PLATFORM_UPDATE'
+    AND (md5({_text('platform')}) IS NULL OR md5({_text('platform')}) NOT IN (SELECT platform_hk FROM known))
+"""

@@ -138,3 +138,30 @@ UNION ALL SELECT id, 'orphan_platform' FROM c
   WHERE event_type = 'PLATFORM_UPDATE'
     AND (md5({_text('platform')}) IS NULL OR md5({_text('platform')}) NOT IN (SELECT platform_hk FROM known))
 """
+
+RETURNING_PROFILE_STATES_SQL = f"""
+WITH p AS (
+  SELECT {_text('user_id')} AS u, {_text('subscription_level')} AS lvl, {_text('city')} AS city,
+         {wall_clock(_text('timestamp'))} AS t
+  FROM stg_events
+  WHERE NOT is_processed AND event_type = 'PROFILE_UPDATE' AND {CLEAN_OBJECT}
+), c AS (
+  SELECT md5(u) AS user_hk, md5(concat_ws('', lvl, city)) AS hash_diff, t FROM p
+  WHERE ({_int32('u')}) IS NOT NULL AND coalesce(length(lvl) <= 20, true) AND coalesce(length(city) <= 50, true)
+), s AS (SELECT user_hk, hash_diff, min(valid_from) AS stored_valid_from FROM sat_user_profile GROUP BY 1, 2)
+SELECT c.user_hk, c.hash_diff, count(*) AS events, min(c.t) AS first_event_time, s.stored_valid_from
+FROM c JOIN s USING (user_hk, hash_diff)
+GROUP BY c.user_hk, c.hash_diff, s.stored_valid_from
+"""
+
+HASH_DIFF_COLLISIONS_SQL = f"""
+WITH p AS (
+  SELECT {_text('subscription_level')} AS lvl, {_text('city')} AS city, {_text('user_id')} AS u
+  FROM stg_events WHERE event_type = 'PROFILE_UPDATE' AND {CLEAN_OBJECT}
+), h AS (SELECT md5(concat_ws('', lvl, city)) AS hash_diff, lvl, city, u FROM p),
+pairs AS (
+  SELECT hash_diff, count(*) AS pairs FROM (SELECT DISTINCT hash_diff, lvl, city FROM h) GROUP BY 1 HAVING count(*) >= 2
+)
+SELECT pairs.hash_diff, pairs.pairs, count(DISTINCT h.u) AS users
+FROM pairs JOIN h USING (hash_diff) GROUP BY pairs.hash_diff, pairs.pairs
+"""

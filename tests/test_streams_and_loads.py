@@ -80,3 +80,41 @@ def test_topic_to_vault_equals_stage_then_load(spark, root):
     store = VaultStore(spark, new_run_folder(spark, "stage_then_load"), base=root)
     once = dict(tuple(r) for r in load_vault(store, staged).rows_added().collect())
     assert streamed == once
+
+
+def test_merge_equals_brute_force(spark, root):
+    stored = brute.rows(root, "sat_user_profile")
+    pend = brute.pending(brute.rows(root, "stg_events"))
+    seen, obs = set(), []
+    for e in sorted(pend, key=lambda e: e["id"]):
+        if not e["ok"] or e["event_type"] != "PROFILE_UPDATE":
+            continue
+        eid = e["f"].get("event_id")
+        if eid is not None:
+            if eid in seen:
+                continue
+            seen.add(eid)
+        u, t = brute.md5(e["f"].get("user_id")), brute.wall(e["f"].get("timestamp"))
+        if u is not None and t is not None:
+            obs.append((u, t, e["id"], (e["f"].get("subscription_level"), e["f"].get("city"))))
+    affected = {o[0] for o in obs}
+    obs += [(r["user_hk"], r["valid_from"], -1, (r["subscription_level"], r["city"]))
+            for r in stored if r["user_hk"] in affected and r["valid_from"] is not None]
+    by = collections.defaultdict(list)
+    for o in obs:
+        by[o[0]].append(o)
+    want = set()
+    for u, seq in by.items():
+        seq.sort(key=lambda o: (o[1], o[2]))
+        kept, prev = [], object()
+        for _, t, _, a in seq:
+            if a != prev:
+                kept.append((t, a))
+            prev = a
+        for j, (t, a) in enumerate(kept):
+            nxt = kept[j + 1][0] if j + 1 < len(kept) else brute.END
+            want.add((u, *a, t, nxt, nxt == brute.END))
+    merged = merge_profile_history(read_table(spark, root, "sat_user_profile"),
+                                   parse_events(pending(read_table(spark, root, "stg_events"))))
+    got = {tuple(r)[:6] for r in merged.collect()}
+    assert got == want

@@ -1,9 +1,10 @@
 """Finds license notices in documents.
 
-A document is cut into overlapping windows of words, sized for the notice to be found. Per window and
-notice, min-wise hashes of the word shingles are compared, one hash to a band: with ``BANDS`` bands a
-window that holds 80 % of a notice and is at most twice as long misses it with a chance below
-one in ten million. The shingles of both then decide.
+A document is cut into overlapping windows of word shingles, sized for the notice to be found. One hash
+per shingle deals the shingles of a window, and of a notice, into ``BANDS`` bands; the smallest hash in
+each band is the signature. A window that has any band in common with a notice is a candidate. With so many
+bands the shingles of a window rarely share one: a window holding 80 % of a notice is missed with a
+chance below one in a million. The shingles of both then decide.
 """
 
 from __future__ import annotations
@@ -15,10 +16,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from vaultweave.llm.words import SHINGLE, blocks, shingles
+from vaultweave.llm.words import SHINGLE, Block, blocks, shingles
 
 MIN_CONTAINMENT = 0.8
-BANDS = 40
+BANDS = 4096
 
 # Short notices as projects write them, by SPDX-like name.
 NOTICES = {
@@ -38,53 +39,62 @@ NOTICES = {
 }
 
 
+def _band(hashes: np.ndarray) -> np.ndarray:
+    return hashes % np.uint64(BANDS)
+
+
+def _signature(hashes: np.ndarray) -> np.ndarray:
+    """The smallest hash of every band that has one; ``hashes`` must be sorted."""
+    return hashes[np.unique(_band(hashes), return_index=True)[1]]
+
+
 class NoticeIndex:
-    """Min-wise signatures of notices, grouped by shingle width and by size."""
+    """Signatures of notices, grouped by shingle width."""
 
     def __init__(self, notices: dict[str, str], share: float = MIN_CONTAINMENT):
         self.share = share
         self.names = sorted(notices)
-        self.seeds = np.random.default_rng(7).integers(1, 2**63, BANDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
         self.sets: list[np.ndarray] = []
-        self.groups: dict[tuple[int, int], list[int]] = defaultdict(list)
+        found: dict[int, list[tuple[int, int]]] = defaultdict(list)
         for k, name in enumerate(self.names):
-            text = notices[name]
-            width = min(SHINGLE, max(1, len(text.split())))
-            block = next(iter(blocks(pa.array([text]))))
+            width = min(SHINGLE, max(1, len(notices[name].split())))
+            block = next(iter(blocks(pa.array([notices[name]]))))
             self.sets.append(np.unique(shingles(block, size=width)[0]))
-            if len(self.sets[-1]):
-                self.groups[width, 1 << (len(self.sets[-1]) - 1).bit_length()].append(k)
-        self.signatures = {
-            g: np.array([[(self.sets[k] * s).min() for k in ks] for s in self.seeds], dtype=np.uint64) for g, ks in self.groups.items()
-        }
-
-    def search(self, block) -> Iterator[tuple[int, int, int]]:
+            found[width] += [(h, k) for h in _signature(self.sets[-1]).tolist()]
+        self.tables = {}
+        for width, pairs in found.items():
+            keys = np.array([h for h, _ in sorted(pairs)], dtype=np.uint64)
+            owners = np.array([k for _, k in sorted(pairs)], dtype=np.int64)
+            likely = np.zeros(1 << 16, dtype=bool)
+            likely[keys >> np.uint64(48)] = True
+            self.tables[width] = keys, owners, likely
+
+    def search(self, block: Block) -> Iterator[tuple[int, int, int]]:
         """(text, notice, shingles found) for every notice that some window of a text holds."""
-        by_width: dict[int, tuple[np.ndarray, np.ndarray]] = {}
         best: dict[int, dict[int, np.ndarray]] = defaultdict(dict)
-        for (width, size), members in self.groups.items():
-            hashes, ranges = by_width.setdefault(width, shingles(block, size=width)) if width not in by_width else by_width[width]
-            if not len(hashes):
-                continue
-            # Halves of ``size`` shingles; a window is a half and the next one of the same text.
-            halves = -(-np.diff(ranges) // size)
-            first = np.concatenate([[0], np.cumsum(halves)])
-            starts = np.repeat(ranges[:-1] - first[:-1] * size, halves) + np.arange(first[-1]) * size
-            text = np.repeat(np.arange(len(block)), halves)
-            joined = text[1:] == text[:-1]
-            found: set[tuple[int, int]] = set()
-            for seed, wanted in zip(self.seeds, self.signatures[width, size], strict=True):
-                lowest = np.minimum.reduceat(hashes * seed, starts)
-                np.minimum(lowest[:-1], lowest[1:], out=lowest[:-1], where=joined)
-                for k, value in zip(members, wanted, strict=True):
-                    found.update((int(w), k) for w in np.flatnonzero(lowest == value))
-            for w, k in found:
-                end = min(starts[w] + 2 * size, ranges[text[w] + 1])
-                shared = self.sets[k][np.isin(self.sets[k], hashes[starts[w] : end])]
-                if len(shared) >= self.share * len(self.sets[k]) - 1e-9:
-                    seen = best[int(text[w])]
-                    if len(shared) > len(seen.get(k, ())):
-                        seen[k] = shared
+        for width, (keys, owners, likely) in self.tables.items():
+            hashes, ranges = shingles(block, size=width)
+            places = np.flatnonzero(likely[hashes >> np.uint64(48)])
+            left = np.searchsorted(keys, hashes[places], side="left")
+            right = np.searchsorted(keys, hashes[places], side="right")
+            texts = np.searchsorted(ranges, places, side="right") - 1
+            tried: set[tuple[int, int]] = set()
+            for at, text, lo, hi in zip(*(x[right > left].tolist() for x in (places, texts, left, right)), strict=True):
+                for k in owners[lo:hi].tolist():
+                    notice = self.sets[k]
+                    # Windows start every ``len(notice)`` shingles and are twice as long, so one holds the whole notice.
+                    half = (at - ranges[text]) // len(notice)
+                    for start in {max(0, half - 1), half}:
+                        begin = int(ranges[text] + start * len(notice))
+                        if (begin, k) in tried:
+                            continue
+                        window = hashes[begin : min(begin + 2 * len(notice), ranges[text + 1])]
+                        if window[_band(window) == _band(hashes[at])].min() != hashes[at]:
+                            continue
+                        tried.add((begin, k))
+                        shared = notice[np.isin(notice, window)]
+                        if len(shared) >= self.share * len(notice) - 1e-9 and len(shared) > len(best[text].get(k, ())):
+                            best[text][k] = shared
         for t, seen in sorted(best.items()):
             for k, shared in sorted(seen.items()):
                 if not any(self._explains(other, seen[other], k, shared) for other in seen if other != k):

@@ -9,6 +9,7 @@ result exactly if merging each two neighbours alone gives them back. Ids equal t
 
 from __future__ import annotations
 
+import os
 import re
 from array import array
 from collections.abc import Iterator
@@ -194,8 +195,14 @@ def decode(encoded: DataFrame, model: str, ids: str = "ids", text: str = "decode
     return encoded.mapInArrow(run, schema)
 
 
-def document_pieces(spark: SparkSession, root: str, model: str) -> DataFrame:
+def default_model() -> str:
+    """The SentencePiece model in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def document_pieces(spark: SparkSession, root: str) -> DataFrame:
     """Piece ids of every document, and whether decoding them gives the text back."""
+    model = default_model()
     docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
     back = decode(encode(docs, model), model)
     same = F.coalesce("text", F.lit("")) == F.col("decoded")

@@ -26,7 +26,7 @@ from vaultweave.llm.words import blocks, mix, shingles
 from vaultweave.session import new_run_folder
 
 PERCENT = 80
-GROUPS = 32
+GROUPS = 256
 # Parts of hash space looked at per set. Two sets at the limit agree on one with a chance of a third or more,
 # so a chance below one in 10**8 remains to miss them; sets of up to 120 shingles have all parts looked at.
 PARTS = 48

@@ -15,8 +15,8 @@ INT32_MIN = -2147483648
 INT32_MAX = 2147483647
 
 # ISO-8601 date-time: date, 'T', time, optional fraction, optional offset (Z, +hh:mm, +hhmm, +hh).
-ISO_DATETIME = r"^(\d{4}-\d{2}-\d{2})T(\d{2}:\d{2}:\d{2})(\.\d+)?(Z|[+-]\d{2}(:?\d{2})?)?$"
-_DIGITS = r"^[+-]?[0-9]+$"
+ISO_DATETIME = r"^(\d{4}-\d{2}-\d{2})T(\d{2}:\d{2}:\d{2})(\.\d+)?(Z|[+-]\d{2}(:?\d{2})?)?\z"
+_DIGITS = r"^[+-]?[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:

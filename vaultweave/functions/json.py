@@ -20,7 +20,9 @@ def _col(c: Column | str) -> Column:
 
 def json_object_map(text: Column | str) -> Column:
     """Top-level fields of a JSON object as text; NULL when the text is not one JSON object."""
-    return F.from_json(_col(text), PAYLOAD_MAP)
+    # The parser ignores what follows an object; as an array's only element the text must be one value.
+    one = F.json_array_length(F.concat(F.lit("["), _col(text), F.lit("]"))) == 1
+    return F.when(one, F.from_json(_col(text), PAYLOAD_MAP))
 
 
 def top_level_keys(m: Column) -> Column:

@@ -2,17 +2,11 @@
 
 * Distinct counts use HyperLogLog++ sketches (``approx_count_distinct``), merged across
   tasks; groups whose estimate is small are recounted exactly, so small counts are exact.
-* Heavy hitters use Misra-Gries summaries: each task keeps at most ``k`` counters from its
-  exact local counts, reduced by the (k+1)-th largest, and the summaries are summed. An
-  item's estimate then undercounts by at most N / (k + 1), and only ``k`` rows per task
-  cross the shuffle, however many distinct items there are.
+* Heavy hitters are counted exactly.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,32 +39,11 @@ def distinct_with_exact_small(
     return est.join(exact, group, "left").select(group, F.coalesce("_exact", "_est").alias(out))
 
 
-def _misra_gries(k: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: pd.Series | None = None
-        for b in batches:
-            c = b["item"].value_counts()
-            counts = c if counts is None else counts.add(c, fill_value=0)
-        if counts is None or counts.empty:
-            return
-        top = counts.nlargest(k + 1)
-        cut = top.iloc[k] if len(top) > k else 0
-        kept = (top - cut)[lambda s: s > 0]
-        yield pd.DataFrame({"item": kept.index.astype(str), "weight": kept.values.astype("int64")})
-
-    return summarise
-
-
-def heavy_hitters(df: DataFrame, item: str, min_share: float = 0.01, error_share: float = 0.001) -> DataFrame:
-    """Items with at least ``min_share`` of all non-null rows, with estimated counts.
+def heavy_hitters(df: DataFrame, item: str, min_share: float = 0.01) -> DataFrame:
+    """Items with at least ``min_share`` of all non-null rows, with their counts.
 
-    Every item at or above ``min_share`` appears; none below ``min_share - error_share``
-    does; each estimate is within ``error_share`` of the row count.
+    Counts are combined before the shuffle, so a hot item costs one row per task.
     """
-    k = int(1 / error_share)
-    items = df.select(F.col(item).alias("item")).where(F.col("item").isNotNull())
-    total = items.agg(F.count(F.lit(1))).scalar()
-    summaries = items.mapInPandas(_misra_gries(k), "item STRING, weight BIGINT")
-    est = summaries.groupBy("item").agg(F.sum("weight").alias("_w"))
-    floor = F.lit(min_share - error_share) * total
-    return est.where(F.col("_w") >= floor).select(F.col("item").alias(item), F.col("_w").cast("double").alias("actions"))
+    counts = df.where(F.col(item).isNotNull()).groupBy(item).agg(F.count("*").alias("_n"))
+    total = counts.agg(F.sum("_n")).scalar()
+    return counts.where(F.col("_n") >= F.lit(min_share) * total).select(item, F.col("_n").cast("double").alias("actions"))

@@ -33,11 +33,6 @@ from vaultweave.operators.joins import insert_if_absent
 from vaultweave.operators.rejects import bad_id, bad_name, known_platform_keys
 
 
-def rounds_of(df: DataFrame) -> list[str]:
-    """``["_round"]`` when rows carry the load round they belong to, else ``[]``."""
-    return ["_round"] if "_round" in df.columns else []
-
-
 def _type_is(t: str) -> Column:
     return F.coalesce(F.col("event_type") == t, F.lit(False))
 
@@ -53,13 +48,7 @@ def audit(load_ts, rec_src: str) -> dict[str, Column]:
 
 
 def first_per_key(rows: DataFrame, keys: list[str], order: tuple[str, ...] = ("id",)) -> DataFrame:
-    """The row with the lowest ``order`` values for each key, via a map-side-combinable min.
-
-    When rows carry a ``_round`` column (the load round a row belongs to), the earliest
-    round wins first, then the lowest ``order``.
-    """
-    if "_round" in rows.columns and "_round" not in order:
-        order = ("_round", *order)
+    """The row with the lowest ``order`` values for each key, via a map-side-combinable min."""
     others = [c for c in rows.columns if c not in keys and c not in order]
     best = F.min(F.struct(*order, *others)).alias("_best")
     return rows.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best.{c}").alias(c) for c in (*order, *others)])
@@ -75,7 +64,7 @@ def hub_candidates(events: DataFrame, spec: HubSpec) -> DataFrame:
     text = F.col(f"f_{spec.field}")
     value = int32_id(text) if spec.kind == "id" else text
     return events.where(has & ~bad).select(
-        "id", *rounds_of(events), hash_key(text).alias(spec.hk), value.alias(spec.value_column)
+        "id", hash_key(text).alias(spec.hk), value.alias(spec.value_column)
     )
 
 
@@ -84,14 +73,13 @@ def hub_rows(
 ) -> DataFrame:
     """New hub rows: one per key seen in the batch and not yet stored."""
     cand = hub_candidates(events, spec)
-    extra = rounds_of(cand)
-    first = F.min(F.struct(*extra, spec.value_column)).alias("_first")
+    first = F.min(F.struct(spec.value_column)).alias("_first")
     distinct = cand.groupBy(spec.hk).agg(first).select(
-        spec.hk, *[F.col(f"_first.{c}").alias(c) for c in (*extra, spec.value_column)]
+        spec.hk, *[F.col(f"_first.{c}").alias(c) for c in (spec.value_column,)]
     )
     new = insert_if_absent(distinct, stored, [spec.hk], broadcast_limit)
     return new.withColumns(audit(load_ts, rec_src)).select(
-        spec.hk, spec.value_column, "load_dts", "rec_src", *extra
+        spec.hk, spec.value_column, "load_dts", "rec_src"
     )
 
 
@@ -104,7 +92,7 @@ def link_candidates(events: DataFrame, spec: LinkSpec) -> DataFrame:
     rows = events.where(
         F.col("ok") & _type_is(spec.event_type) & F.col("f_event_id").isNotNull() & ~user_bad
     )
-    cols = [F.col("id"), *rounds_of(events), hash_key("f_event_id").alias(spec.hk)]
+    cols = [F.col("id"), hash_key("f_event_id").alias(spec.hk)]
     cols += [hash_key(f"f_{src}").alias(hk) for hk, src in spec.hub_keys]
     cols += [F.col(f"f_{src}").alias(name) for name, src in spec.attributes]
     cols += [F.col("event_time").alias("event_dts")]
@@ -119,7 +107,7 @@ def link_rows(
     new = insert_if_absent(first, stored, [spec.hk], broadcast_limit)
     out = [spec.hk] + [hk for hk, _ in spec.hub_keys] + [n for n, _ in spec.attributes]
     return new.withColumns(audit(load_ts, rec_src)).select(
-        *out, "event_dts", "load_dts", "rec_src", *rounds_of(new)
+        *out, "event_dts", "load_dts", "rec_src"
     )
 
 
@@ -144,7 +132,7 @@ def profile_candidates(events: DataFrame) -> DataFrame:
     )
     return rows.select(
         "id",
-        *rounds_of(rows),
+        
         hash_key("f_user_id").alias("user_hk"),
         hash_diff("f_subscription_level", "f_city").alias("hash_diff"),
         F.col("f_subscription_level").alias("subscription_level"),
@@ -159,7 +147,7 @@ def profile_rows(events: DataFrame, stored: DataFrame, broadcast_limit=None) ->
     new = insert_if_absent(first, stored, ["user_hk", "hash_diff"], broadcast_limit)
     return new.withColumns(_open_validity()).select(
         "user_hk", "hash_diff", "subscription_level", "city", "valid_from", "valid_to", "is_active",
-        *rounds_of(new),
+        
     )
 
 
@@ -179,7 +167,7 @@ def platform_state_candidates(events: DataFrame, known_platforms: DataFrame) ->
         & F.col("f_timestamp").isNotNull()
     ).select(
         "id",
-        *rounds_of(events),
+        
         hash_key("f_platform").alias("platform_hk"),
         hash_diff("f_version", "f_is_stable").alias("hash_diff"),
         F.col("f_version").alias("current_version"),
@@ -201,7 +189,7 @@ def platform_state_rows(
     new = insert_if_absent(first, stored, ["platform_hk", "hash_diff"], broadcast_limit)
     return new.withColumns(_open_validity()).select(
         "platform_hk", "hash_diff", "current_version", "is_stable", "valid_from", "valid_to", "is_active",
-        *rounds_of(new),
+        
     )
 
 

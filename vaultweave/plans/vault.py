@@ -42,6 +42,7 @@ class LoadResult:
     load_ids: list[int]
     mark: int | None
     store: VaultStore
+    batches: int = 0
 
     def rows_added(self) -> DataFrame:
         """Rows each table gained in these loads; distinct stage rows for the quarantine."""
@@ -130,19 +131,15 @@ class RejectedRows(RuntimeError):
     """A load run with ``on_error="fail"`` met stage rows that a loader refuses."""
 
 
-def _run(store, rows, load_id, last, load_ts, rec_src, only=None, mark=True, rounds=None,
+def _run(store, rows, load_id, last, load_ts, rec_src, only=None, mark=True,
          on_error: str = "quarantine") -> LoadResult:
     events = parse_events(rows)
     load_ids = [load_id]
-    if rounds is not None:
-        events = events.join(F.broadcast(rounds), "batch_id")
     events = events.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         write_tables(store, events, load_id, load_ts, rec_src, only)
     finally:
         events.unpersist()
-    if rounds is not None:
-        load_ids = [r["_round"] for r in rounds.select("_round").collect()]
     finished = only is None or set(only) >= set(REPORT_TABLES)
     if on_error == "fail" and not store.added("rejects", load_ids).isEmpty():
         raise RejectedRows(f"load {load_id} refused stage rows; see {store.root}/rejects/load_id={load_id}")
@@ -198,28 +195,18 @@ def replay_load(store: VaultStore, rows: DataFrame, load_ts: str, rec_src: str =
 
 
 def catch_up(store: VaultStore, load_ts: str = JOB_LOAD_TS, rec_src: str = JOB_REC_SRC) -> LoadResult:
-    """Drain a backlog as one round per pending batch, in batch order, until nothing is pending.
-
-    Draining batch by batch gives each key's row to the round of the first batch that
-    carries it (its lowest stage id there), since a round only adds keys no earlier round
-    stored. All rounds are therefore computed in one pass over the backlog, keeping each
-    row's round as its load, and written together; each round is then logged as its own
-    committed load covering its batch. The list of pending batches is the only thing
-    brought to the driver: one entry per ingest batch, not per row.
+    """Drain a backlog: load until nothing is pending, and report how many stage batches that took.
+
+    First sightings win by stage id, so one load over many pending batches adds the rows that loading
+    them one by one would. Each pass is an ordinary load: if it stops anywhere, the next
+    ``catch_up`` or ``load_vault`` resumes it with the same rows. Its files do not depend on the number of batches.
     """
-    st = store.stage()
-    batches = sorted(r[0] for r in pending(st).select("batch_id").distinct().collect())
-    if not batches:
-        return LoadResult([], None, store)
-    first = store.next_load_id()
-    ids = {b: first + i for i, b in enumerate(batches)}
-    spark = store.spark
-    rounds = spark.createDataFrame(list(ids.items()), "batch_id BIGINT, _round BIGINT")
-    store.record_many([(ids[b], "started", b, load_ts, rec_src) for b in batches])
-    rows = pending(st).where(F.col("batch_id") <= batches[-1])
-    result = _run(store, rows, first, batches[-1], load_ts, rec_src, mark=False, rounds=rounds)
-    store.record_many([(ids[b], "committed", b, load_ts, rec_src) for b in batches])
-    return LoadResult(list(ids.values()), batches[-1], result.store)
+    ids, mark, batches = [], None, 0
+    while n := pending(store.stage()).select("batch_id").distinct().count():
+        result = load_vault(store, load_ts=load_ts, rec_src=rec_src)
+        left = pending(store.stage()).select("batch_id").distinct().count()
+        ids, mark, batches = [*ids, *result.load_ids], result.mark, batches + n - left
+    return LoadResult(ids, mark, store, batches)
 
 
 def full_load(

@@ -152,11 +152,11 @@ def vault_replay(spark: SparkSession, root: str) -> DataFrame:
 
 
 def vault_catch_up(spark: SparkSession, root: str) -> DataFrame:
-    """Drain pending batches one at a time in batch order; report rows added and rounds run."""
+    """Drain all pending batches; report rows added and batches drained."""
     store = _store(spark, root, "vault_catch_up")
     result = catch_up(store)
     rounds = store.spark.range(1).select(
-        F.lit("rounds").alias("table_name"), F.lit(len(result.load_ids)).cast("long").alias("rows_added")
+        F.lit("rounds").alias("table_name"), F.lit(result.batches).cast("long").alias("rows_added")
     )
     return result.rows_added().unionByName(rounds)
 

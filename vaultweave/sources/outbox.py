@@ -25,16 +25,10 @@ ALL_FIELDS = ("user_id", "platform", "content_id", "action_type", "action_value"
 
 def iso_utc(ts: Column) -> Column:
     """``yyyy-MM-ddTHH:mm:ss``, then ``.ffffff`` unless the microseconds are 0, then ``+00:00``."""
-    whole = F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss")
-    frac = F.date_format(ts, "SSSSSS")
-    return F.concat(whole, F.when(frac != "000000", F.concat(F.lit("."), frac)).otherwise(F.lit("")), F.lit("+00:00"))
-
-
-def decimal_text(x: Column) -> Column:
-    """A double as plain decimal text that reads back as the same double."""
-    shortest = x.cast("string")
-    exact = F.regexp_replace(F.regexp_replace(x.cast("decimal(38,18)").cast("string"), r"0+$", ""), r"\.$", ".0")
-    return F.when(shortest.rlike("[eE]"), exact).otherwise(shortest)
+    text = ts.cast("timestamp_ntz").cast("string")
+    whole = F.replace(F.substring(text, 1, 19), F.lit(" "), F.lit("T"))
+    frac = F.when(F.length(text) > 19, F.concat(F.lit("."), F.rpad(F.substring(text, 21, 6), 6, "0"))).otherwise("")
+    return F.concat(whole, frac, F.lit("+00:00"))
 
 
 def event_value(row_type: Column) -> Column:
@@ -44,7 +38,7 @@ def event_value(row_type: Column) -> Column:
         "platform": F.col("platform"),
         "content_id": F.col("content_id"),
         "action_type": F.col("action_type"),
-        "action_value": decimal_text(F.col("action_value")),
+        "action_value": F.col("action_value").cast("string"),
         "subscription_level": F.col("subscription_level"),
         "city": F.col("city"),
         "version": F.col("version"),

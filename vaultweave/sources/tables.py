@@ -105,27 +105,12 @@ class VaultStore:
             return empty(self.spark, name)
         if len(ids) == 1:
             return conform(added.where(F.col("load_id") == F.lit(ids[0])), name)
-        return conform(added.where(F.col("load_id").between(min(ids), max(ids))), name)
+        return conform(added.where(F.col("load_id").isin(ids)), name)
 
     # Writing -------------------------------------------------------------------------------
 
     def write(self, name: str, rows: DataFrame, load_id: int) -> None:
-        """Replace one load's rows of a table; rerunning the write leaves one copy.
-
-        Rows carrying a ``_round`` column are written to the load of their round instead,
-        replacing exactly the loads that receive rows, in one job.
-        """
-        if "_round" in rows.columns:
-            cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema(name).fields]
-            out = rows.select(*cols, F.col("_round").cast("long").alias("load_id"))
-            # Contiguous rounds per task (a large round split by key) keeps the file count
-            # near one per round instead of one per round per task.
-            n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            out = out.repartitionByRange(n, "load_id", cols[0])
-            out.write.partitionBy("load_id").mode("overwrite").option(
-                "partitionOverwriteMode", "dynamic"
-            ).parquet(f"{self.root}/{name}")
-            return
+        """Replace one load's rows of a table; rerunning the write leaves one copy."""
         path = f"{self.root}/{name}/load_id={load_id}"
         conform(rows, name).write.mode("overwrite").parquet(path)
 
@@ -153,32 +138,43 @@ class VaultStore:
             if not list_dir(self.spark, path):
                 self._log = []
             else:
-                self._log = [r.asDict() for r in self.spark.read.parquet(path).collect()]
+                self._log = [r.asDict() for r in self.spark.read.schema(self._LOG_DDL).parquet(path).collect()]
         return self._log
 
-    _LOG_DDL = "load_id BIGINT, state STRING, mark BIGINT, load_ts STRING, rec_src STRING"
+    _LOG_DDL = "load_id BIGINT, state STRING, mark BIGINT, load_ts STRING, rec_src STRING, source STRING"
 
-    def record(self, load_id: int, state: str, mark: int | None, load_ts: str, rec_src: str) -> None:
-        """Append a state change of a load to the log."""
-        self.record_many([(load_id, state, mark, load_ts, rec_src)])
+    def record(
+        self, load_id: int, state: str, mark: int | None, load_ts: str, rec_src: str, source: str | None = None
+    ) -> None:
+        """Append a state change of a load to the log; repeating an entry is harmless.
 
-    def record_many(self, entries: list[tuple]) -> None:
-        """Append state changes to the log as one small file; repeating an entry is harmless."""
+        ``source`` names the stream and micro-batch of a streamed load.
+        """
         self._log = None
-        df = self.spark.createDataFrame(entries, self._LOG_DDL)
+        df = self.spark.createDataFrame([(load_id, state, mark, load_ts, rec_src, source)], self._LOG_DDL)
         df.coalesce(1).write.mode("append").parquet(f"{self.root}/{self.LOG}")
 
+    def streamed_load(self, source: str) -> tuple[int, bool]:
+        """The load id of a stream's micro-batch, new if it has none yet, and whether it is committed."""
+        known = [e for e in self.log() if e["source"] == source]
+        if not known:
+            return self.next_load_id(), False
+        return known[0]["load_id"], any(e["state"] == "committed" for e in known)
+
     def committed_mark(self) -> int | None:
         """The last stage batch covered by a finished load, or None."""
         marks = [e["mark"] for e in self.log() if e["state"] == "committed" and e["mark"] is not None]
         return max(marks) if marks else None
 
     def unfinished(self) -> dict | None:
-        """The started-but-not-committed load, if any, to be resumed with the same settings."""
-        entries = self.log()
+        """The oldest load of stage rows that started but did not commit, to be resumed with the same settings.
+
+        Streamed loads are left to their streams, which repeat the micro-batch.
+        """
+        entries = [e for e in self.log() if e["source"] is None]
         done = {e["load_id"] for e in entries if e["state"] == "committed"}
         open_ = [e for e in entries if e["state"] == "started" and e["load_id"] not in done]
-        return max(open_, key=lambda e: e["load_id"]) if open_ else None
+        return min(open_, key=lambda e: e["load_id"]) if open_ else None
 
     def next_load_id(self) -> int:
         ids = [e["load_id"] for e in self.log()]

@@ -20,6 +20,7 @@ import uuid
 import zlib
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -138,22 +139,33 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.type = "H" if self.tokenizer.get_vocab_size(with_added_tokens=True) <= 1 << 16 else "I"
+        # Words met lately, and those met before them; words still in use move on to the first.
         self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Raw ids of each text, without special tokens."""
         split = [t.split() for t in texts]
-        new = [w for w in set().union(*split) if w not in self.known]
+        words = set().union(*split)
+        new = words.difference(self.known)
         if len(self.known) + len(new) > CACHED_WORDS:
-            self.known.clear()
-            new = list(set().union(*split))
-        for i in range(0, len(new), 4096):
-            part = new[i : i + 4096]
+            self.known, self.older, new = {}, self.known, words
+        again = new.intersection(self.older)
+        self.known.update((w, self.older[w]) for w in again)
+        fresh = list(new - again)
+        for i in range(0, len(fresh), 4096):
+            part = fresh[i : i + 4096]
             found = self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
             self.known.update((w, array(self.type, e.ids).tobytes()) for w, e in zip(part, found, strict=True))
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
+@lru_cache(maxsize=1)
+def word_encoder(definition: str) -> WordEncoder:
+    """The encoder for a tokenizer; a worker process builds it once and keeps what it has learned."""
+    return WordEncoder(definition)
+
+
 class TokenStore(NamedTuple):
     """A written store: its folder, id type, and per shard (name, first token, documents)."""
 
@@ -178,7 +190,7 @@ def write_store(docs: DataFrame, folder: str, tokenizer: str, key: str = "doc_id
         files.create_dir(root)
         part = TaskContext.get().partitionId()
         name = f"{part:06d}-{uuid.uuid4().hex}"
-        words = WordEncoder(definition.value)
+        words = word_encoder(definition.value)
         end = array(kind, [end_id]).tobytes()
         keys, sizes = [], []
         with files.open_output_stream(f"{root}/{name}.ids") as out:

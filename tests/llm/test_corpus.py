@@ -173,4 +173,4 @@ def test_models_on_held_out_rows(spark, data_dir):
 def test_models_without_labels(spark, docs):
     none = docs.limit(0).selectExpr("doc_id", "text", "'en' lang", "1 quality")
     assert {r.lang_pred for r in language_id.predict(docs, language_id.train(none)).collect()} == {"und"}
-    assert {r.score for r in quality_model.predict(docs, quality_model.train(none)).collect()} == {0.5}
+    assert {r.score for r in quality_model.predict(docs, quality_model.train(none, none)).collect()} == {0.5}

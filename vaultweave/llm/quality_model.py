@@ -98,16 +98,17 @@ def _fit(shares: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray) -> Mod
     return Model((vectors @ gap).astype(np.float64), float(bias[1] - bias[0]))
 
 
-def train(labelled: DataFrame, text: str = "text", label: str = "quality", key: str = "doc_id") -> Model:
+def train(docs: DataFrame, labels: DataFrame, text: str = "text", label: str = "quality", key: str = "doc_id") -> Model:
     """Learn a 0/1 label from about ``SAMPLE_TEXTS`` rows, as many of either label as there are.
 
-    Executors reduce each whole text to its feature shares; the driver gets at most 100 KB for each.
-    Rows with a null label are ignored, null texts count as empty.
+    ``docs`` has key and text, ``labels`` key and label. The sample is drawn from the distinct labels, so it is small
+    enough to broadcast and no text is shuffled. Executors reduce each whole text to its feature shares; the
+    driver gets at most 100 KB for each. Rows with a null label are ignored, null texts count as empty.
     """
-    rows = labelled.select(
-        F.coalesce(labelled[text], F.lit("")).alias("text"), labelled[label].cast("int").alias("label"), labelled[key].alias("key")
-    )
-    _, sample = per_label(rows.where("label in (0, 1)"), "key", "label", SAMPLE_TEXTS)
+    known = labels.select(labels[key].alias("key"), labels[label].cast("int").alias("label")).where("key is not null and label in (0, 1)")
+    _, chosen = per_label(known.distinct(), "key", "label", SAMPLE_TEXTS)
+    texts = docs.select(docs[key].alias("key"), F.coalesce(docs[text], F.lit("")).alias("text"))
+    sample = texts.join(F.broadcast(chosen), "key")
 
     def share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -164,5 +165,5 @@ def document_scores(spark: SparkSession, root: str) -> DataFrame:
     """Quality score of every document, learned from three quarters of the labelled ones."""
     docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{root}/labels.parquet").select("doc_id", "quality")
-    model = train(docs.join(labels, "doc_id").where(~held_out()))
+    model = train(docs, labels.where(~held_out()))
     return predict(docs, model).select("doc_id", held_out().alias("held_out"), "score", "predicted")

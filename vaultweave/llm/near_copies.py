@@ -52,7 +52,8 @@ def block_keys(hashes: np.ndarray) -> np.ndarray:
         for turn in range(-(-PARTS // parts)):
             own = np.sort(mix(hashes + np.uint64(turn))) if turn else hashes
             ends = np.searchsorted(own, bounds, side="right")
-            sums = np.concatenate([[0], np.cumsum(mix(own[: ends[-1]] + np.uint64(size)), dtype=np.uint64)]).astype(np.uint64)
+            # The zero is unsigned: with a signed one, numpy would turn the sums into rounded floats.
+            sums = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(mix(own[: ends[-1]] + np.uint64(size)), dtype=np.uint64)])
             starts = np.concatenate([[0], ends[:-1]])
             salt = np.arange(used, dtype=np.uint64) + np.uint64(turn * PARTS)
             keys.append(mix(sums[ends] - sums[starts] + mix(salt))[ends > starts])

@@ -30,7 +30,7 @@ TOP = 2000
 TRIGGER_BITS = 4
 # Slots of the table of frequent pairs: at most 2**21 rows of 64 bits reach the driver.
 SLOT_BITS = 27
-BLOCK_WORDS = 1_000_000
+BLOCK_WORDS = 300_000
 
 _SPACE, _BREAK = ord(" "), ord("\n")
 _ENDS_PIECE = np.zeros(256, dtype=bool)
@@ -72,7 +72,7 @@ def _words(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Chunks of the texts: language, words, how many of them are the chunk's own, times found."""
     for batch in batches:
-        for block in blocks(batch.column("text"), max_bytes=1 << 22, max_texts=1 << 20):
+        for block in blocks(batch.column("text"), max_bytes=1 << 21, max_texts=1 << 20):
             data, starts, ends, text = _words(block)
             if not len(starts):
                 continue

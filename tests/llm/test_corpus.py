@@ -66,6 +66,18 @@ def test_near_copies(docs, texts):
     assert got == {k: (len(sets[k]), root(k)) for k in texts}
 
 
+@pytest.mark.parametrize("size", [9, 45, 90, 171, 450, 900, 1800])
+def test_sets_at_the_limit_share_a_block(size):
+    """Pairs of the least similarity that counts, at several sizes: all but very few must meet in a block."""
+    rng, missed, pairs = np.random.default_rng(size), 0, 2000
+    shared = -(-80 * 2 * size // 180)
+    for _ in range(pairs):
+        both = rng.integers(0, 2**64, shared, dtype=np.uint64)
+        left, right = (np.sort(np.append(both, rng.integers(0, 2**64, size - shared, dtype=np.uint64))) for _ in range(2))
+        missed += not np.isin(near_copies.block_keys(left), near_copies.block_keys(right)).any()
+    assert missed == 0
+
+
 def test_repeated_passages(docs, texts):
     raw, seen = {k: (t or "").encode() for k, t in texts.items()}, Counter()
     for t in raw.values():
@@ -132,6 +144,19 @@ def test_pieces_equal_the_library(docs, texts):
         assert r.decoded == (texts[r.doc_id] or "")
 
 
+def test_pieces_of_long_texts_without_spaces(spark):
+    import sentencepiece
+
+    model = pieces.default_model()
+    library = sentencepiece.SentencePieceProcessor(model_file=model)
+    texts = [_prose(11, 100_000).replace(" ", ""), "ab" * 1_000_000, _prose(12, 3000), "\U0001f600é" * 20_000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in pieces.encode(docs, model, exact="exact").collect():
+        assert r.exact
+        if len(texts[r.doc_id]) < 500_000:
+            assert r.ids == library.encode(texts[r.doc_id])
+
+
 def test_benchmark_items_are_found(spark, docs, texts):
     items = [(1, " ".join(texts[6].split()[500:540])), (2, _prose(99, 40)), (3, None), (4, ""), (5, "two words")]
     found = decontaminate.find_items(docs, spark.createDataFrame(items, "item_id long, text string"))

@@ -23,8 +23,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SPACE = "▁"
-CACHED_WORDS = 600_000
-CACHED_PAIRS = 2_000_000
+# What a worker remembers: at most about 40 MB of words and 30 MB of pairs of pieces.
+CACHED_WORDS, LONGEST_CACHED = 200_000, 40
+CACHED_PAIRS = 300_000
+# Rows encoded and ids decoded at once, to bound the memory of a batch.
+ROWS_PER_RUN, IDS_PER_RUN = 1000, 1_000_000
 _NORMAL, _USER_DEFINED, _BYTE = 1, 4, 6
 _UNIGRAM, _BPE = 1, 2
 
@@ -56,6 +59,9 @@ class PieceCodec:
                 self.raw[k] = bytes([int(p.piece[1:-1], 16)])
             elif p.type in (_NORMAL, _USER_DEFINED):
                 self.raw[k] = p.piece.replace(SPACE, " ").encode()
+        self.lengths = np.array([len(r) for r in self.raw])
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.table = np.frombuffer(b"".join(self.raw), dtype=np.uint8)
         self.automaton = ahocorasick.Automaton()
         for piece, k in self.ids.items():
             self.automaton.add_word(piece, (k, len(piece)))
@@ -136,17 +142,33 @@ class PieceCodec:
         """Ids of a text as 32-bit integers in machine order."""
         if not text:
             return b""
-        found = self.stretches.findall(self.prefix + text.replace(" ", SPACE))
-        if len(self.known) >= CACHED_WORDS:
-            self.known.clear()
-        for word in [w for w in set(found) if w not in self.known]:
-            self.known[word] = self._segment(word)
-        return b"".join(map(self.known.__getitem__, found))
-
-    def decode(self, ids: list[int]) -> str:
-        """The text behind ids. The character U+2581 comes back as the space that it stands for."""
-        data = b"".join(map(self.raw.__getitem__, ids))
-        return (data[1:] if self.prefix and data[:1] == b" " else data).decode(errors="replace")
+        parts, known = self.stretches.findall(self.prefix + text.replace(" ", SPACE)), self.known
+        if len(known) >= CACHED_WORDS:
+            known.clear()
+        for k, word in enumerate(parts):
+            ids = known.get(word)
+            if ids is None:
+                ids = self._segment(word)
+                if len(word) <= LONGEST_CACHED and len(known) < CACHED_WORDS:
+                    known[word] = ids
+            parts[k] = ids
+        return b"".join(parts)
+
+    def decode(self, ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The UTF-8 bytes behind some texts' ids, and where each text begins in them.
+
+        Text ``i`` has the ids from ``offsets[i]`` to ``offsets[i + 1]``. The character U+2581 comes back as the
+        space that it stands for.
+        """
+        lengths = self.lengths[ids]
+        ends = np.concatenate([[0], np.cumsum(lengths)])
+        data = self.table[np.arange(ends[-1]) + np.repeat(self.starts[ids] - ends[:-1], lengths)]
+        bounds = ends[offsets]
+        if self.prefix:
+            first = bounds[:-1][bounds[1:] > bounds[:-1]]
+            first = first[data[first] == ord(" ")]
+            data, bounds = np.delete(data, first), bounds - np.searchsorted(first, bounds)
+        return data, bounds
 
 
 @lru_cache(maxsize=2)
@@ -160,22 +182,48 @@ def _shared(spark: SparkSession, model: str):
         return spark.sparkContext.broadcast(f.read())
 
 
-def encode(docs: DataFrame, model: str, text: str = "text", ids: str = "ids") -> DataFrame:
+def _encoded(known: PieceCodec, texts: pa.Array) -> pa.ListArray:
+    found = [known.encode(t.as_py() or "") for t in texts]
+    offsets = np.concatenate([[0], np.cumsum([len(x) // 4 for x in found], dtype=np.int64)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(found), dtype=np.int32)))
+
+
+def _decoded(known: PieceCodec, ids: pa.ListArray) -> Iterator[bytes]:
+    """The bytes behind each row's ids, decoded in runs of rows."""
+    sizes = ids.value_lengths().fill_null(0).to_numpy()
+    offsets = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+    values, first = ids.flatten().to_numpy(zero_copy_only=False), 0
+    while first < len(ids):
+        last = min(len(ids), max(first + 1, int(np.searchsorted(offsets, offsets[first] + IDS_PER_RUN, side="right")) - 1))
+        data, bounds = known.decode(values[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first])
+        raw = data.tobytes()
+        yield from (raw[a:b] for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True))
+        first = last
+
+
+def encode(docs: DataFrame, model: str, text: str = "text", ids: str = "ids", exact: str | None = None) -> DataFrame:
     """``docs`` with an array of piece ids for every row; null and empty texts have none.
 
-    ``model`` is a model file. An input column called ``ids`` is replaced.
+    ``model`` is a model file. With ``exact``, a column of that name tells whether the ids give the text back;
+    this needs no second pass. Input columns with the names of new ones are replaced.
     """
-    data = _shared(docs.sparkSession, model)
-    docs = docs.select(*[docs[c] for c in docs.columns if c.lower() != ids.lower()])
-    schema = docs.withColumn(ids, F.lit(None).cast("array<int>")).schema
+    data, new = _shared(docs.sparkSession, model), [ids] + [exact] * (exact is not None)
+    docs = docs.select(*[docs[c] for c in docs.columns if c.lower() not in [n.lower() for n in new]])
+    schema = docs.withColumn(ids, F.lit(None).cast("array<int>"))
+    schema = (schema.withColumn(exact, F.lit(None).cast("boolean")) if exact else schema).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = codec(data.value)
-        for batch in batches:
-            found = [known.encode(t or "") for t in batch.column(text).to_pylist()]
-            offsets = np.concatenate([[0], np.cumsum([len(x) // 4 for x in found], dtype=np.int64)]).astype(np.int32)
-            values = pa.array(np.frombuffer(b"".join(found), dtype=np.int32))
-            yield batch.append_column(ids, pa.ListArray.from_arrays(pa.array(offsets), values))
+        for whole in batches:
+            for at in range(0, whole.num_rows, ROWS_PER_RUN):
+                batch = whole.slice(at, ROWS_PER_RUN)
+                texts = batch.column(text)
+                found = _encoded(known, texts)
+                batch = batch.append_column(ids, found)
+                if exact:
+                    same = [(t.as_py() or "").encode() == back for t, back in zip(texts, _decoded(known, found), strict=True)]
+                    batch = batch.append_column(exact, pa.array(same, pa.bool_()))
+                yield batch
 
     return docs.mapInArrow(run, schema)
 
@@ -189,8 +237,8 @@ def decode(encoded: DataFrame, model: str, ids: str = "ids", text: str = "decode
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = codec(data.value)
         for batch in batches:
-            found = batch.column(ids)
-            yield batch.append_column(text, pa.array([known.decode(x.as_py() or []) for x in found], pa.string()))
+            back = [t.decode(errors="replace") for t in _decoded(known, batch.column(ids))]
+            yield batch.append_column(text, pa.array(back, pa.string()))
 
     return encoded.mapInArrow(run, schema)
 
@@ -202,8 +250,6 @@ def default_model() -> str:
 
 def document_pieces(spark: SparkSession, root: str) -> DataFrame:
     """Piece ids of every document, and whether decoding them gives the text back."""
-    model = default_model()
     docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
-    back = decode(encode(docs, model), model)
-    same = F.coalesce("text", F.lit("")) == F.col("decoded")
-    return back.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", same.alias("exact"))
+    encoded = encode(docs, default_model(), exact="exact")
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", "exact")

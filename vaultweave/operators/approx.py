@@ -10,12 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultweave.operators.joins import bounded
 
 # Estimates below this are recounted exactly; well above any count required to be exact.
 EXACT_BELOW = 200
-# Largest number of groups that may be broadcast for the exact recount of small groups.
-MAX_SMALL_GROUPS = 1_000_000
 
 
 def distinct_with_exact_small(
@@ -28,7 +25,6 @@ def distinct_with_exact_small(
     """
     est = df.groupBy(group).agg(F.approx_count_distinct(item, rsd).cast("double").alias("_est"))
     small = est.where(F.col("_est") < exact_below).select(group)
-    small = F.broadcast(small) if bounded(small, MAX_SMALL_GROUPS) else small
     exact = (
         df.join(small, group, "left_semi")
         .groupBy(group, item)

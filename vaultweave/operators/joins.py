@@ -1,43 +1,17 @@
 """Key-existence joins against stored tables.
 
-``insert_if_absent`` keeps candidate rows whose key is not stored. A left anti join can only
-broadcast its right side, which here is the stored table that grows with every load. When
-the candidate keys are provably small, the stored keys are first semi-joined against a
-broadcast of the candidate keys (a map-side filter over the stored table, no shuffle of it),
-and the anti join then runs between two small sides. Otherwise a shuffled anti join is left
-to Catalyst and AQE.
+``insert_if_absent`` keeps candidate rows whose key is not stored. The stored table grows with every load, the
+candidates do not. So the stored keys are first reduced to those that occur among the candidates: a semi join whose
+small side Spark can broadcast, or turn into a Bloom filter on the stored table's scan. Only what is left meets
+the candidates in the anti join. No row count is taken beforehand; Catalyst and adaptive execution choose.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Largest number of candidate keys broadcast to probe a stored table; about 64 bytes each.
-BROADCAST_KEY_LIMIT = 1_000_000
 
-
-def bounded(df: DataFrame, limit: int) -> bool:
-    """True when ``df`` has at most ``limit`` rows, counting no further than ``limit + 1``."""
-    return df.limit(limit + 1).count() <= limit
-
-
-def insert_if_absent(
-    candidates: DataFrame,
-    stored: DataFrame,
-    keys: list[str],
-    broadcast_limit: int | None = None,
-) -> DataFrame:
-    """Candidate rows whose key is not in ``stored``; stored rows are never changed.
-
-    ``broadcast_limit`` is either a row limit, checked by counting the candidates, or
-    ``True`` when the caller has already proved the candidates small (for instance from one
-    pass that sized every table's candidates at once). Small candidates are broadcast to
-    filter the stored keys map-side, so the stored table is never shuffled whole.
-    """
-    stored_keys = stored.select(*keys)
-    if broadcast_limit is not None and broadcast_limit is not False:
-        cand_keys = candidates.select(*keys)
-        if broadcast_limit is True or bounded(cand_keys, broadcast_limit):
-            stored_keys = stored_keys.join(F.broadcast(cand_keys.distinct()), keys, "left_semi")
-    return candidates.join(stored_keys, keys, "left_anti")
+def insert_if_absent(candidates: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
+    """Candidate rows whose key is not in ``stored``; stored rows are never changed."""
+    held = stored.select(*keys).join(candidates.select(*keys), keys, "left_semi")
+    return candidates.join(held, keys, "left_anti")

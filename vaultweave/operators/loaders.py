@@ -1,7 +1,7 @@
 """Hub, link and satellite loaders.
 
 Each loader takes parsed pending stage rows (see ``parse_events``) and the stored table, and
-returns only the rows to append. Keys already stored are never touched. Within a batch the
+returns only the rows to append, each with the ``stage_id`` it came from. Keys already stored are never touched. Within a batch the
 row with the lowest stage id wins, so splitting the stage into consecutive batches gives the
 same tables as loading it at once.
 
@@ -69,17 +69,13 @@ def hub_candidates(events: DataFrame, spec: HubSpec) -> DataFrame:
 
 
 def hub_rows(
-    events: DataFrame, spec: HubSpec, stored: DataFrame, load_ts, rec_src: str, broadcast_limit=None
+    events: DataFrame, spec: HubSpec, stored: DataFrame, load_ts, rec_src: str
 ) -> DataFrame:
     """New hub rows: one per key seen in the batch and not yet stored."""
     cand = hub_candidates(events, spec)
-    first = F.min(F.struct(spec.value_column)).alias("_first")
-    distinct = cand.groupBy(spec.hk).agg(first).select(
-        spec.hk, *[F.col(f"_first.{c}").alias(c) for c in (spec.value_column,)]
-    )
-    new = insert_if_absent(distinct, stored, [spec.hk], broadcast_limit)
+    new = insert_if_absent(first_per_key(cand, [spec.hk]), stored, [spec.hk])
     return new.withColumns(audit(load_ts, rec_src)).select(
-        spec.hk, spec.value_column, "load_dts", "rec_src"
+        spec.hk, spec.value_column, "load_dts", "rec_src", F.col("id").alias("stage_id")
     )
 
 
@@ -100,14 +96,14 @@ def link_candidates(events: DataFrame, spec: LinkSpec) -> DataFrame:
 
 
 def link_rows(
-    events: DataFrame, spec: LinkSpec, stored: DataFrame, load_ts, rec_src: str, broadcast_limit=None
+    events: DataFrame, spec: LinkSpec, stored: DataFrame, load_ts, rec_src: str
 ) -> DataFrame:
     """New link rows: per event id not yet stored, the candidate with the lowest stage id."""
     first = first_per_key(link_candidates(events, spec), [spec.hk])
-    new = insert_if_absent(first, stored, [spec.hk], broadcast_limit)
+    new = insert_if_absent(first, stored, [spec.hk])
     out = [spec.hk] + [hk for hk, _ in spec.hub_keys] + [n for n, _ in spec.attributes]
     return new.withColumns(audit(load_ts, rec_src)).select(
-        *out, "event_dts", "load_dts", "rec_src"
+        *out, "event_dts", "load_dts", "rec_src", F.col("id").alias("stage_id")
     )
 
 
@@ -132,7 +128,6 @@ def profile_candidates(events: DataFrame) -> DataFrame:
     )
     return rows.select(
         "id",
-        
         hash_key("f_user_id").alias("user_hk"),
         hash_diff("f_subscription_level", "f_city").alias("hash_diff"),
         F.col("f_subscription_level").alias("subscription_level"),
@@ -141,13 +136,12 @@ def profile_candidates(events: DataFrame) -> DataFrame:
     )
 
 
-def profile_rows(events: DataFrame, stored: DataFrame, broadcast_limit=None) -> DataFrame:
+def profile_rows(events: DataFrame, stored: DataFrame) -> DataFrame:
     """First sighting of each (user, state); a return to a stored state adds nothing."""
     first = first_per_key(profile_candidates(events), ["user_hk", "hash_diff"])
-    new = insert_if_absent(first, stored, ["user_hk", "hash_diff"], broadcast_limit)
+    new = insert_if_absent(first, stored, ["user_hk", "hash_diff"])
     return new.withColumns(_open_validity()).select(
-        "user_hk", "hash_diff", "subscription_level", "city", "valid_from", "valid_to", "is_active",
-        
+        "user_hk", "hash_diff", "subscription_level", "city", "valid_from", "valid_to", "is_active", F.col("id").alias("stage_id")
     )
 
 
@@ -167,7 +161,6 @@ def platform_state_candidates(events: DataFrame, known_platforms: DataFrame) ->
         & F.col("f_timestamp").isNotNull()
     ).select(
         "id",
-        
         hash_key("f_platform").alias("platform_hk"),
         hash_diff("f_version", "f_is_stable").alias("hash_diff"),
         F.col("f_version").alias("current_version"),
@@ -178,7 +171,7 @@ def platform_state_candidates(events: DataFrame, known_platforms: DataFrame) ->
 
 
 def platform_state_rows(
-    events: DataFrame, stored: DataFrame, hub: DataFrame, broadcast_limit=None
+    events: DataFrame, stored: DataFrame, hub: DataFrame
 ) -> DataFrame:
     """First sighting of each (platform, version, stability) state, for platforms in the hub.
 
@@ -186,10 +179,9 @@ def platform_state_rows(
     """
     known = known_platform_keys(events, hub)
     first = first_per_key(platform_state_candidates(events, known), ["platform_hk", "hash_diff"])
-    new = insert_if_absent(first, stored, ["platform_hk", "hash_diff"], broadcast_limit)
+    new = insert_if_absent(first, stored, ["platform_hk", "hash_diff"])
     return new.withColumns(_open_validity()).select(
-        "platform_hk", "hash_diff", "current_version", "is_stable", "valid_from", "valid_to", "is_active",
-        
+        "platform_hk", "hash_diff", "current_version", "is_stable", "valid_from", "valid_to", "is_active", F.col("id").alias("stage_id")
     )
 
 

@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vaultweave.operators.joins import BROADCAST_KEY_LIMIT, bounded
 from vaultweave.operators.sequence import BUCKET_SECONDS, carry_last
 
 
@@ -60,8 +59,6 @@ def missing_keys(link: DataFrame, column: str, hub: DataFrame, hub_key: str) ->
     """
     used = link.select(F.col(column).alias("_k")).where(F.col("_k").isNotNull()).distinct()
     missing = used.join(hub.select(F.col(hub_key).alias("_k")), "_k", "left_anti")
-    if bounded(missing, BROADCAST_KEY_LIMIT):
-        missing = F.broadcast(missing)
     return link.join(missing, link[column] == missing["_k"], "left_semi")
 
 

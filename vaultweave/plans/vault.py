@@ -1,11 +1,10 @@
 """Vault loads.
 
-A load fixes its pending set once, writes hubs, then links, then satellites, then the
-quarantine, and only then records the stage batches it covered as processed. Every table
-write replaces one folder per load (see :class:`~vaultweave.sources.tables.VaultStore`), and
-loaders compare against rows stored *before* the current load, so a load that stopped
-between or during writes is finished by running it again: the log shows it started but did
-not commit, and the rerun reuses its id, pending set, load time and source.
+A load fixes its pending set and the store's version once, writes hubs, then links, satellites and the
+quarantine, and then commits: all tables and the mark on the stage change in one step. Loaders compare
+with what was committed when the load began, and the commit with what came since (see
+:class:`~vaultweave.sources.tables.VaultStore`). So batch loads, replays and streams can fill one vault side by side,
+stop anywhere and run again, and every key is loaded once.
 
 The parsed pending set is persisted once and fanned out to all seven loaders, so each
 payload is parsed once per load.
@@ -15,6 +14,8 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from datetime import datetime, timezone
+from functools import partial
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -22,13 +23,12 @@ from pyspark.sql import functions as F
 
 from vaultweave.model import ACTION_LINK, CONTENT_HUB, LOGIN_LINK, PLATFORM_HUB, USER_HUB, VAULT_TABLES
 from vaultweave.operators import loaders
-from vaultweave.operators.joins import BROADCAST_KEY_LIMIT
 from vaultweave.operators.rejects import load_rejects
 from vaultweave.operators.stage import parse_events, pending
-from vaultweave.sources.tables import VaultStore, union_all
+from vaultweave.sources.tables import VaultStore, Version, union_all
 
-# Load time and record source stamped by the packaged jobs unless given others, so that
-# reruns of a job over the same tables produce identical rows.
+# Load time and record source stamped by the packaged jobs, so that reruns of a job over the
+# same tables produce identical rows. Other loads stamp the time at which they start.
 JOB_LOAD_TS = "2026-03-20 00:00:00"
 JOB_REC_SRC = "vault_loader"
 
@@ -54,46 +54,38 @@ class LoadResult:
         return union_all(parts)
 
 
-def write_tables(store: VaultStore, events: DataFrame, first_load: int, load_ts, rec_src, only=None,
-                 limit: int = BROADCAST_KEY_LIMIT) -> None:
+def now_text() -> str:
+    """The present time in UTC, as a load stamps it."""
+    return datetime.now(timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
+
+
+def write_tables(store: VaultStore, events: DataFrame, load_id: int, load_ts, rec_src, seen: Version, only=None, by_batch=False) -> None:
     """Write each table's new rows, hubs first, then links, satellites and the quarantine.
 
-    Every loader compares against rows stored before ``first_load``; rows of this load (or
-    of its rounds) that an earlier attempt wrote are replaced, never counted as stored.
+    Every loader compares with the rows committed as of ``seen``. With ``by_batch`` the events' ``id`` is a
+    struct of batch_id and id, so the earliest batch wins, and rows keep their batch.
     """
 
     def stored(name):
-        return store.table(name, before_load=first_load)
-
-    def wanted(name):
-        return only is None or name in only
-
-    fits = candidates_fit(events, limit)
-    hubs = {
-        spec.table: loaders.hub_rows(events, spec, stored(spec.table), load_ts, rec_src, fits[spec.table])
-        for spec in (USER_HUB, PLATFORM_HUB, CONTENT_HUB)
-        if wanted(spec.table)
-    }
-    write_all(store, hubs, first_load)
-    rest = {
-        spec.table: loaders.link_rows(events, spec, stored(spec.table), load_ts, rec_src, fits[spec.table])
-        for spec in (LOGIN_LINK, ACTION_LINK)
-        if wanted(spec.table)
-    }
-    if wanted("sat_user_profile"):
-        rest["sat_user_profile"] = loaders.profile_rows(events, stored("sat_user_profile"), fits["sat_user_profile"])
-    if wanted("sat_platform"):
-        # Platforms this load adds to the hub count as parents too; the loader adds the
-        # batch's own valid platforms to the stored hub.
-        rest["sat_platform"] = loaders.platform_state_rows(
-            events, stored("sat_platform"), stored("hub_platform"), fits["sat_platform"]
-        )
-    if wanted("rejects"):
-        rest["rejects"] = load_rejects(events, stored("hub_platform"))
-    write_all(store, rest, first_load)
-
-
-def write_all(store: VaultStore, tables: dict[str, DataFrame], load_id: int) -> None:
+        return store.table(name, seen)
+
+    def written(tables):
+        write_all(store, {n: make() for n, make in tables.items() if only is None or n in only}, load_id, by_batch)
+
+    def refused():
+        rows = load_rejects(events, stored("hub_platform"))
+        return rows.select(F.col("id.id").alias("id"), "reason", F.col("id").alias("stage_id")) if by_batch else rows
+
+    hubs = (USER_HUB, PLATFORM_HUB, CONTENT_HUB)
+    written({h.table: partial(loaders.hub_rows, events, h, stored(h.table), load_ts, rec_src) for h in hubs})
+    rest = {k.table: partial(loaders.link_rows, events, k, stored(k.table), load_ts, rec_src) for k in (LOGIN_LINK, ACTION_LINK)}
+    rest["sat_user_profile"] = lambda: loaders.profile_rows(events, stored("sat_user_profile"))
+    # The loader adds the batch's own valid platforms to the stored hub, so they count as parents too.
+    rest["sat_platform"] = lambda: loaders.platform_state_rows(events, stored("sat_platform"), stored("hub_platform"))
+    written(rest | {"rejects": refused})
+
+
+def write_all(store: VaultStore, tables: dict[str, DataFrame], load_id: int, by_batch: bool = False) -> None:
     """Write independent tables as concurrent Spark jobs, and wait for all of them.
 
     Each write is one job; submitting them together lets the scheduler fill the cluster
@@ -102,56 +94,38 @@ def write_all(store: VaultStore, tables: dict[str, DataFrame], load_id: int) ->
     if not tables:
         return
     with ThreadPoolExecutor(max_workers=len(tables)) as pool:
-        futures = [pool.submit(store.write, name, rows, load_id) for name, rows in tables.items()]
+        futures = [pool.submit(store.write, name, rows, load_id, by_batch) for name, rows in tables.items()]
         for f in futures:
             f.result()
 
 
-def candidates_fit(events: DataFrame, limit: int) -> dict[str, bool]:
-    """Whether each table's candidate rows are few enough to broadcast, from one pass.
-
-    Candidate rows bound the distinct candidate keys from above, so a table whose count is
-    within ``limit`` may have its candidate keys broadcast against the stored table.
-    """
-    t = F.col("event_type")
-    conds = {
-        "hub_user": F.col("has_user_id"),
-        "hub_platform": F.col("has_platform"),
-        "hub_content": F.col("has_content_id"),
-        "t_link_user_login": F.col("ok") & (t == LOGIN_LINK.event_type),
-        "t_link_user_action": F.col("ok") & (t == ACTION_LINK.event_type),
-        "sat_user_profile": F.col("ok") & (t == "PROFILE_UPDATE"),
-        "sat_platform": F.col("ok") & (t == "PLATFORM_UPDATE"),
-    }
-    row = events.agg(*[F.count(F.when(c, 1)).alias(n) for n, c in conds.items()]).first()
-    return {n: row[n] <= limit for n in conds}
-
-
 class RejectedRows(RuntimeError):
     """A load run with ``on_error="fail"`` met stage rows that a loader refuses."""
 
 
-def _run(store, rows, load_id, last, load_ts, rec_src, only=None, mark=True,
-         on_error: str = "quarantine") -> LoadResult:
-    events = parse_events(rows)
-    load_ids = [load_id]
-    events = events.persist(StorageLevel.MEMORY_AND_DISK)
+def run_load(
+    store: VaultStore, rows: DataFrame, load_id: int, last: int | None, load_ts: str, rec_src: str, only=None, mark: bool = True,
+    on_error: str = "quarantine", source: str | None = None, stream: tuple[str, int] | None = None,
+) -> LoadResult:
+    """Write a started load's rows to all tables and commit it."""
+    seen = store.version()
+    events = parse_events(rows).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        write_tables(store, events, load_id, load_ts, rec_src, only)
+        write_tables(store, events, load_id, load_ts, rec_src, seen, only)
     finally:
         events.unpersist()
     finished = only is None or set(only) >= set(REPORT_TABLES)
-    if on_error == "fail" and not store.added("rejects", load_ids).isEmpty():
-        raise RejectedRows(f"load {load_id} refused stage rows; see {store.root}/rejects/load_id={load_id}")
+    if on_error == "fail" and not store.added("rejects", load_id).isEmpty():
+        raise RejectedRows(f"load {load_id} refused stage rows; load_rejects lists them")
     if mark and finished:
-        store.record(load_id, "committed", last, load_ts, rec_src)
-    return LoadResult(load_ids, last, store)
+        store.commit(seen, load_id, last, load_ts, rec_src, source, stream)
+    return LoadResult([load_id], last, store)
 
 
 def load_vault(
     store: VaultStore,
     stage: DataFrame | None = None,
-    load_ts: str = JOB_LOAD_TS,
+    load_ts: str | None = None,
     rec_src: str = JOB_REC_SRC,
     only: set[str] | None = None,
     mark: bool = True,
@@ -159,13 +133,13 @@ def load_vault(
 ) -> LoadResult:
     """Load the pending stage rows into the vault and mark them processed.
 
-    With ``on_error="fail"`` a load that refuses any row stops before marking, leaving the
-    refused rows in the quarantine and the load open; the default quarantines and goes on.
+    With ``on_error="fail"`` a load that refuses any row stops before the commit and stays open;
+    the default quarantines and goes on.
 
-    ``stage`` defaults to the store's stage. The pending set is fixed at the start: pending
-    rows up to the greatest pending batch, so rows staged meanwhile stay pending. A started
+    ``stage`` defaults to the store's stage, ``load_ts`` to the present time. The pending set is fixed at the
+    start: pending rows up to the greatest pending batch, so rows staged meanwhile stay pending. A started
     load that did not commit is resumed instead, with its own settings. ``only`` limits the
-    tables written and ``mark=False`` skips marking; both leave the load to be resumed.
+    tables written and ``mark=False`` skips the commit; both leave the load to be resumed.
     """
     resume = store.unfinished()
     st = stage if stage is not None else store.stage()
@@ -177,40 +151,54 @@ def load_vault(
         load_id, last = resume["load_id"], resume["mark"]
         load_ts, rec_src = resume["load_ts"], resume["rec_src"]
     else:
-        load_id = store.next_load_id()
-        last = pending(st).agg(F.max("batch_id")).first()[0]
-        store.record(load_id, "started", last, load_ts, rec_src)
+        last, load_ts = pending(st).agg(F.max("batch_id")).first()[0], load_ts or now_text()
+        load_id = store.start(last, load_ts, rec_src)
     rows = pending(st).where(F.col("batch_id") <= last) if last is not None else pending(st).limit(0)
-    return _run(store, rows, load_id, last, load_ts, rec_src, only, mark, on_error=on_error)
+    return run_load(store, rows, load_id, last, load_ts, rec_src, only, mark, on_error)
 
 
-def replay_load(store: VaultStore, rows: DataFrame, load_ts: str, rec_src: str = JOB_REC_SRC) -> LoadResult:
+def replay_load(store: VaultStore, rows: DataFrame, load_ts: str | None = None, rec_src: str = JOB_REC_SRC, source: str = "replay") -> LoadResult:
     """Load the given stage rows again as if still pending, under a new load id.
 
-    Rows already loaded add nothing; the stage mark is unchanged.
+    Rows already loaded add nothing; the stage mark is unchanged. A replay that stops has changed nothing and is not
+    resumed by others: run it again.
     """
-    load_id = store.next_load_id()
-    store.record(load_id, "started", None, load_ts, rec_src)
-    return _run(store, rows, load_id, None, load_ts, rec_src)
+    load_ts = load_ts or now_text()
+    return run_load(store, rows, store.start(None, load_ts, rec_src, source), None, load_ts, rec_src, source=source)
 
 
-def catch_up(store: VaultStore, load_ts: str = JOB_LOAD_TS, rec_src: str = JOB_REC_SRC) -> LoadResult:
-    """Drain a backlog: load until nothing is pending, and report how many stage batches that took.
+def catch_up(store: VaultStore, load_ts: str | None = None, rec_src: str = JOB_REC_SRC) -> LoadResult:
+    """Drain a backlog in rounds: the smallest pending batch is loaded and marked, until nothing is pending.
 
-    First sightings win by stage id, so one load over many pending batches adds the rows that loading
-    them one by one would. Each pass is an ordinary load: if it stops anywhere, the next
-    ``catch_up`` or ``load_vault`` resumes it with the same rows. Its files do not depend on the number of batches.
+    The rows of all rounds are worked out in one pass over the backlog, where a key belongs to the earliest batch
+    that has it. Each round then commits its batch's rows in all tables together with its mark, so a stop
+    between rounds leaves whole batches loaded and the rest pending. If another load commits in between, the
+    remaining rounds are worked out again. Rows are written once, however many batches there are.
     """
-    ids, mark, batches = [], None, 0
-    while n := pending(store.stage()).select("batch_id").distinct().count():
-        result = load_vault(store, load_ts=load_ts, rec_src=rec_src)
-        left = pending(store.stage()).select("batch_id").distinct().count()
-        ids, mark, batches = [*ids, *result.load_ids], result.mark, batches + n - left
-    return LoadResult(ids, mark, store, batches)
+    load_ts, ids, rounds = load_ts or now_text(), [], 0
+    if store.unfinished():
+        ids += load_vault(store).load_ids
+    while True:
+        seen = store.version()
+        waiting = pending(store.stage())
+        batches = sorted(r[0] for r in waiting.where("batch_id is not null").select("batch_id").distinct().collect())
+        if not batches:
+            return LoadResult(ids, seen.mark, store, rounds)
+        # Not announced as started: it leaves nothing to resume.
+        load_id = store.start(None, load_ts, rec_src, "catch-up")
+        seen = store.version()
+        rows = waiting.where(F.col("batch_id") <= batches[-1])
+        events = parse_events(rows).withColumn("id", F.struct("batch_id", "id")).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            write_tables(store, events, load_id, load_ts, rec_src, seen, by_batch=True)
+        finally:
+            events.unpersist()
+        rounds += store.commit_rounds(seen, load_id, batches, load_ts, rec_src)
+        ids.append(load_id)
 
 
 def full_load(
-    spark: SparkSession, stage: DataFrame, root: str, load_ts: str = JOB_LOAD_TS, rec_src: str = JOB_REC_SRC
+    spark: SparkSession, stage: DataFrame, root: str, load_ts: str | None = None, rec_src: str = JOB_REC_SRC
 ) -> LoadResult:
     """Build the whole vault from every stage row into empty tables, in one load."""
     store = VaultStore(spark, root, base=None)

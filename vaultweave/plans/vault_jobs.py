@@ -21,7 +21,6 @@ from vaultweave.model import (
 )
 from vaultweave.functions.hashing import hash_key
 from vaultweave.operators import loaders
-from vaultweave.operators.joins import BROADCAST_KEY_LIMIT, bounded
 from vaultweave.operators.rejects import known_platform_keys, load_rejects as reject_rows, loader_rejects
 from vaultweave.operators.stage import parse_events, pending
 from vaultweave.plans.vault import (
@@ -47,7 +46,8 @@ def _pending_events(spark: SparkSession, root: str) -> DataFrame:
 def persist_mark(spark: SparkSession, root: str, last_batch: int) -> VaultStore:
     """Record that stage batches up to ``last_batch`` are processed, in a new store's log."""
     store = _store(spark, root, "mark_processed")
-    store.record(store.next_load_id(), "committed", last_batch, JOB_LOAD_TS, JOB_REC_SRC)
+    load_id = store.start(last_batch, JOB_LOAD_TS, JOB_REC_SRC)
+    store.commit(store.version(), load_id, last_batch, JOB_LOAD_TS, JOB_REC_SRC)
     return store
 
 
@@ -130,13 +130,13 @@ def load_rejects(spark: SparkSession, root: str) -> DataFrame:
 def vault_load(spark: SparkSession, root: str) -> DataFrame:
     """Load every pending stage row into the vault, mark them, and report rows added."""
     store = _store(spark, root, "vault_load")
-    return load_vault(store).rows_added()
+    return load_vault(store, load_ts=JOB_LOAD_TS).rows_added()
 
 
 def vault_full_load(spark: SparkSession, root: str) -> DataFrame:
     """Build the whole vault from all stage rows into empty tables and report table sizes."""
     folder = new_run_folder(spark, "vault_full_load")
-    result = full_load(spark, read_table(spark, root, "stg_events"), folder)
+    result = full_load(spark, read_table(spark, root, "stg_events"), folder, JOB_LOAD_TS)
     return table_sizes(result.store)
 
 
@@ -144,7 +144,7 @@ def vault_replay(spark: SparkSession, root: str) -> DataFrame:
     """Load the pending rows, then load the very same rows again; the replay adds nothing."""
     store = _store(spark, root, "vault_replay")
     rows = pending(store.stage())
-    first = load_vault(store, rows)
+    first = load_vault(store, rows, JOB_LOAD_TS)
     again = replay_load(store, rows, "2026-03-20 01:00:00")
     a = first.rows_added().where(F.col("table_name") != "rejects").withColumnRenamed("rows_added", "first_added")
     b = again.rows_added().where(F.col("table_name") != "rejects").withColumnRenamed("rows_added", "replay_added")
@@ -152,9 +152,9 @@ def vault_replay(spark: SparkSession, root: str) -> DataFrame:
 
 
 def vault_catch_up(spark: SparkSession, root: str) -> DataFrame:
-    """Drain all pending batches; report rows added and batches drained."""
+    """Load pending batches one at a time until nothing is pending; report rows added and rounds."""
     store = _store(spark, root, "vault_catch_up")
-    result = catch_up(store)
+    result = catch_up(store, JOB_LOAD_TS)
     rounds = store.spark.range(1).select(
         F.lit("rounds").alias("table_name"), F.lit(result.batches).cast("long").alias("rows_added")
     )
@@ -189,14 +189,9 @@ def key_overlap(spark: SparkSession, root: str) -> DataFrame:
     for table in KEY_OVERLAP_TABLES:
         rows, keys = cands[table]
         per_key = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-        # Only stored keys that match a candidate matter: filter the stored table against
-        # the candidate keys (broadcast when provably small) before deduplicating it.
-        cand_keys = per_key.select(*keys)
-        if bounded(cand_keys, BROADCAST_KEY_LIMIT):
-            cand_keys = F.broadcast(cand_keys)
-        present = (
-            stored[table].select(*keys).join(cand_keys, keys, "left_semi").distinct().withColumn("_stored", F.lit(True))
-        )
+        # Only stored keys that match a candidate matter: reduce the stored table to them
+        # before deduplicating it.
+        present = stored[table].select(*keys).join(per_key, keys, "left_semi").distinct().withColumn("_stored", F.lit(True))
         flagged = per_key.join(present, keys, "left")
         parts.append(
             flagged.agg(

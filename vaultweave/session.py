@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -36,6 +37,50 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    p, fs = _jvm_path(spark, path)
+    stream = fs.open(p)
+    try:
+        return bytes(spark.sparkContext._jvm.org.apache.hadoop.io.IOUtils.readFullyToByteArray(stream)).decode()
+    finally:
+        stream.close()
+
+
+def write_once(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a small file, whole and in one step, unless it exists: of several writers one succeeds."""
+    jvm = spark.sparkContext._jvm
+    target, fs = _jvm_path(spark, path)
+    fs.mkdirs(target.getParent())
+    draft = jvm.org.apache.hadoop.fs.Path(target.getParent(), f".{target.getName()}.{uuid.uuid4().hex}")
+    out = fs.create(draft, False)
+    out.write(bytearray(text.encode()))
+    out.close()
+    qualified = fs.makeQualified(target)
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(qualified.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    keep = spark.sparkContext._gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
+    try:
+        context.rename(fs.makeQualified(draft), qualified, keep)
+    except Py4JJavaError as e:
+        fs.delete(draft, False)
+        if "FileAlreadyExistsException" in str(e.java_exception):
+            return False
+        raise
+    return True
+
+
+def data_files(spark: SparkSession, path: str) -> tuple[int, int]:
+    """How many Parquet files a file or folder holds, and their bytes."""
+    p, fs = _jvm_path(spark, path)
+    count = size = 0
+    files = fs.listFiles(p, True)
+    while files.hasNext():
+        f = files.next()
+        if f.getPath().getName().endswith(".parquet"):
+            count, size = count + 1, size + f.getLen()
+    return count, size
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and job output.
 

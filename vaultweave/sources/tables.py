@@ -1,20 +1,25 @@
 """Stored tables and the vault store.
 
 A folder of tables holds each table as ``<name>.parquet`` (a file or folder) or ``<name>/``.
-:class:`VaultStore` layers appended loads over such a folder: the folder is the stored
-snapshot, read-only, and each load writes its rows to ``<root>/<table>/load_id=<K>/``.
-Rewriting one load's folder replaces it whole, which makes every table write repeatable.
+:class:`VaultStore` layers loads over such a folder, which it never writes. Every table write goes to a
+folder of its own, and nobody sees it until the load commits. A commit creates the next numbered
+version file, which lists the folders that make up each table, so all tables change in one step.
+Creating a file that exists fails: a loader that meets another's commit compares its rows with what came in
+between and tries again. So loads may run side by side, stop anywhere and be repeated.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
+from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultweave.model import SCHEMAS, VAULT_TABLES, columns, schema
-from vaultweave.session import list_dir, path_exists
+from vaultweave.session import list_dir, path_exists, read_text, write_once
 
 
 def empty(spark: SparkSession, name: str) -> DataFrame:
@@ -51,31 +56,84 @@ def read_table(spark: SparkSession, root: str, name: str, required: bool = True)
     return spark.read.parquet(path)
 
 
+@dataclass(frozen=True)
+class Version:
+    """What a store holds at one moment."""
+
+    number: int = 0
+    next_load: int = 1
+    # The last stage batch that finished loads cover.
+    mark: int | None = None
+    # Loads of stage rows that have started but not committed, with their settings.
+    open: list[dict] = field(default_factory=list)
+    # The last micro-batch committed, by stream.
+    streams: dict[str, int] = field(default_factory=dict)
+    folders: dict[str, list[str]] = field(default_factory=dict)
+    # For folders that hold several stage batches' rows: the last batch that counts so far.
+    upto: dict[str, int] = field(default_factory=dict)
+    # Tables whose stored snapshot has been rewritten into the folders above.
+    rewritten: list[str] = field(default_factory=list)
+    # The change that made this version.
+    entry: dict | None = None
+
+
+def key_columns(name: str) -> list[str]:
+    """Columns that name a row of a vault table or of the quarantine."""
+    return columns(name)[: 1 if name in VAULT_TABLES and not name.startswith("sat_") else 2]
+
+
 class VaultStore:
-    """Vault tables as a stored snapshot plus the loads appended to it.
+    """Vault tables as a stored snapshot plus the loads committed to it.
 
     ``base`` is a folder of stored tables, or None for an empty vault; it is never written.
-    ``root`` receives everything this store writes: appended rows per load, the quarantine
-    of rejected stage rows, and the load log that records which loads finished.
+    ``root`` receives everything this store writes: the folders of table rows, the quarantine
+    of rejected stage rows, and the version files.
     """
 
-    LOG = "_loads"
+    LOG = "_versions"
 
     def __init__(self, spark: SparkSession, root: str, base: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.base = base.rstrip("/") if base else None
-        self._log: list[dict] | None = None
         self._snapshots: dict[str, DataFrame] = {}
+        # Folders this store object wrote and has not committed, by load and table.
+        self._written: dict[int, dict[str, str]] = {}
+
+    # Versions ------------------------------------------------------------------------------
+
+    def _numbers(self) -> list[int]:
+        return sorted(int(n[:-5]) for n in list_dir(self.spark, f"{self.root}/{self.LOG}") if n.endswith(".json") and n[0] != ".")
+
+    def _read_version(self, number: int) -> Version:
+        return Version(**json.loads(read_text(self.spark, f"{self.root}/{self.LOG}/{number:012d}.json")))
+
+    def version(self) -> Version:
+        """The latest version. Only its own file is read, however many loads there were."""
+        numbers = self._numbers()
+        return self._read_version(numbers[-1]) if numbers else Version()
+
+    def advance(self, seen: Version, **changes) -> bool:
+        """Make the version after ``seen``; False if someone else has made it."""
+        new = replace(seen, number=seen.number + 1, **changes)
+        return write_once(self.spark, f"{self.root}/{self.LOG}/{new.number:012d}.json", json.dumps(asdict(new)))
+
+    def log(self) -> list[dict]:
+        """The change that each version made, oldest first; for audits, as it reads every version."""
+        return [e for n in self._numbers() if (e := self._read_version(n).entry)]
 
     # Reading -------------------------------------------------------------------------------
 
-    def _appended(self, name: str) -> DataFrame | None:
-        path = f"{self.root}/{name}"
-        if not any(e.startswith("load_id=") for e in list_dir(self.spark, path)):
+    def _rows(self, name: str, folders: list[str], upto: dict[str, int] | None = None) -> DataFrame | None:
+        """Rows of some folders, with the load that added them."""
+        if not folders:
             return None
-        ddl = SCHEMAS[name] + ", load_id BIGINT"
-        return self.spark.read.schema(ddl).option("basePath", path).parquet(path)
+        partly = {f: upto[f] for f in folders if f in (upto or {})}
+        reader = self.spark.read.schema(SCHEMAS[name] + ", load_id BIGINT, batch BIGINT")
+        whole = [f"{self.root}/{f}" for f in folders if f not in partly]
+        parts = [reader.parquet(*whole)] if whole else []
+        parts += [reader.parquet(f"{self.root}/{f}").where(F.col("batch") <= last) for f, last in partly.items()]
+        return union_all(parts).drop("batch")
 
     def snapshot(self, name: str) -> DataFrame:
         """The stored rows of a table as given at ``base``; the plan is built once per store."""
@@ -87,107 +145,137 @@ class VaultStore:
             self._snapshots[name] = df
         return self._snapshots[name]
 
-    def table(self, name: str, before_load: int | None = None) -> DataFrame:
-        """Every row of a table: the snapshot plus all loads, or only loads before one."""
-        parts = [self.snapshot(name)]
-        added = self._appended(name)
+    def table(self, name: str, at: Version | None = None) -> DataFrame:
+        """Every committed row of a table, as of a version or the latest one."""
+        at = at or self.version()
+        parts = [] if name in at.rewritten else [self.snapshot(name)]
+        added = self._rows(name, at.folders.get(name, []), at.upto)
         if added is not None:
-            if before_load is not None:
-                added = added.where(F.col("load_id") < F.lit(before_load))
             parts.append(conform(added, name))
-        return reduce(DataFrame.unionByName, parts)
+        return reduce(DataFrame.unionByName, parts) if parts else empty(self.spark, name)
+
+    def added(self, name: str, load_ids: int | list[int] | None = None) -> DataFrame:
+        """Rows that one load, several, or all added to a table.
 
-    def added(self, name: str, load_ids) -> DataFrame:
-        """Rows one load, or several, appended to a table."""
-        ids = [load_ids] if isinstance(load_ids, int) else list(load_ids)
-        added = self._appended(name)
-        if added is None or not ids:
+        Rows that this store object has written for a load but not committed are included.
+        """
+        ids = [load_ids] if isinstance(load_ids, int) else load_ids
+        own = [w[name] for k, w in self._written.items() if name in w and (ids is None or k in ids)]
+        at = self.version()
+        rows = self._rows(name, at.folders.get(name, []) + own, at.upto)
+        if rows is None:
             return empty(self.spark, name)
-        if len(ids) == 1:
-            return conform(added.where(F.col("load_id") == F.lit(ids[0])), name)
-        return conform(added.where(F.col("load_id").isin(ids)), name)
+        rows = rows.where(F.col("load_id") > 0) if ids is None else rows.where(F.col("load_id").isin(list(ids)))
+        return conform(rows, name)
 
     # Writing -------------------------------------------------------------------------------
 
-    def write(self, name: str, rows: DataFrame, load_id: int) -> None:
-        """Replace one load's rows of a table; rerunning the write leaves one copy."""
-        path = f"{self.root}/{name}/load_id={load_id}"
-        conform(rows, name).write.mode("overwrite").parquet(path)
+    def new_folder(self, name: str, load_id: int) -> str:
+        """A fresh folder for rows of a table, relative to the root."""
+        return f"{name}/{load_id}-{uuid.uuid4().hex[:12]}"
 
-    def create(self, tables=VAULT_TABLES) -> None:
-        """Create the vault tables empty, typed, as load 0, so readers see their schemas."""
-        from concurrent.futures import ThreadPoolExecutor
-
-        def make(name: str) -> None:
-            path = f"{self.root}/{name}/load_id=0"
-            if not path_exists(self.spark, path):
-                empty(self.spark, name).write.mode("overwrite").parquet(path)
-
-        with ThreadPoolExecutor(max_workers=len(tables)) as pool:
-            list(pool.map(make, tables))
-
-    # Load log ------------------------------------------------------------------------------
+    def write(self, name: str, rows: DataFrame, load_id: int, by_batch: bool = False) -> None:
+        """Write one load's rows of a table, in place of what this store object wrote for it before.
 
-    def log(self) -> list[dict]:
-        """The load log, one entry per load and state; small, one row per load.
-
-        Read once per store object and kept until this store records a change.
+        Nobody else sees them before :meth:`commit`. With ``by_batch``, rows keep the stage batch they came
+        from, so that :meth:`commit_rounds` can publish one batch after the other.
         """
-        if self._log is None:
-            path = f"{self.root}/{self.LOG}"
-            if not list_dir(self.spark, path):
-                self._log = []
-            else:
-                self._log = [r.asDict() for r in self.spark.read.schema(self._LOG_DDL).parquet(path).collect()]
-        return self._log
-
-    _LOG_DDL = "load_id BIGINT, state STRING, mark BIGINT, load_ts STRING, rec_src STRING, source STRING"
-
-    def record(
-        self, load_id: int, state: str, mark: int | None, load_ts: str, rec_src: str, source: str | None = None
-    ) -> None:
-        """Append a state change of a load to the log; repeating an entry is harmless.
-
-        ``source`` names the stream and micro-batch of a streamed load.
+        folder, extra = self.new_folder(name, load_id), {"load_id": F.lit(load_id).cast("long")}
+        if by_batch:
+            extra["batch"] = F.col("stage_id.batch_id")
+        rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema(name).fields], *[c.alias(n) for n, c in extra.items()]).write.parquet(
+            f"{self.root}/{folder}"
+        )
+        self._written.setdefault(load_id, {})[name] = folder
+
+    def start(self, mark: int | None, load_ts: str, rec_src: str, source: str | None = None) -> int:
+        """Announce a load and get its id. One without a ``source`` is resumed by the next load if it stops."""
+        while True:
+            seen = self.version()
+            entry = {"load_id": seen.next_load, "state": "started", "mark": mark, "load_ts": load_ts, "rec_src": rec_src, "source": source}
+            waiting = [*seen.open, entry] if source is None else seen.open
+            if self.advance(seen, next_load=seen.next_load + 1, open=waiting, entry=entry):
+                return entry["load_id"]
+
+    def commit(
+        self, seen: Version, load_id: int, mark: int | None, load_ts: str, rec_src: str, source: str | None = None,
+        stream: tuple[str, int] | None = None,
+    ) -> bool:
+        """Publish a load's tables and its mark in one step.
+
+        ``seen`` is the version that the rows were compared with. Rows whose keys other loads have committed since
+        are taken out first. False if the same load or micro-batch was committed by another run, which leaves nothing
+        to do. ``stream`` names the stream and number of a micro-batch.
         """
-        self._log = None
-        df = self.spark.createDataFrame([(load_id, state, mark, load_ts, rec_src, source)], self._LOG_DDL)
-        df.coalesce(1).write.mode("append").parquet(f"{self.root}/{self.LOG}")
+        written = self._written.get(load_id, {})
+        while True:
+            now = self.version()
+            again = source is None and load_id > 0 and load_id not in [e["load_id"] for e in now.open]
+            if again or (stream and now.streams.get(stream[0], -1) >= stream[1]):
+                self._written.pop(load_id, None)
+                return False
+            for name in list(written):
+                new = [f for f in now.folders.get(name, []) if f not in seen.folders.get(name, []) or now.upto.get(f) != seen.upto.get(f)]
+                others = self._rows(name, new, now.upto)
+                if others is not None:
+                    keys = key_columns(name)
+                    own = self._rows(name, [written[name]])
+                    self.write(name, own.join(others.select(*keys), keys, "left_anti"), load_id)
+            folders = now.folders | {n: [*now.folders.get(n, []), f] for n, f in written.items()}
+            marks = [m for m in (now.mark, mark) if m is not None]
+            entry = {"load_id": load_id, "state": "committed", "mark": mark, "load_ts": load_ts, "rec_src": rec_src, "source": source}
+            done = {
+                "folders": folders, "mark": max(marks, default=None), "open": [e for e in now.open if e["load_id"] != load_id],
+                "streams": now.streams | (dict([stream]) if stream else {}), "entry": entry,
+            }
+            if self.advance(now, **done):
+                self._written.pop(load_id, None)
+                return True
+            seen = now
+
+    def commit_rounds(self, seen: Version, load_id: int, batches: list[int], load_ts: str, rec_src: str) -> int:
+        """Publish what :meth:`write` wrote by batch, one stage batch after the other, and mark each.
+
+        Stops early, after whole batches, where another load commits in between: the rest must be compared anew.
+        Returns how many batches were done.
+        """
+        written = self._written.pop(load_id, {})
+        folders = {n: [*seen.folders.get(n, []), f] for n, f in written.items()}
+        for done, batch in enumerate(batches):
+            entry = {"load_id": load_id, "state": "committed", "mark": batch, "load_ts": load_ts, "rec_src": rec_src, "source": None}
+            changes = {"folders": seen.folders | folders, "upto": seen.upto | dict.fromkeys(written.values(), batch), "mark": batch, "entry": entry}
+            if not self.advance(seen, **changes):
+                return done
+            seen = replace(seen, number=seen.number + 1, **changes)
+        return len(batches)
 
-    def streamed_load(self, source: str) -> tuple[int, bool]:
-        """The load id of a stream's micro-batch, new if it has none yet, and whether it is committed."""
-        known = [e for e in self.log() if e["source"] == source]
-        if not known:
-            return self.next_load_id(), False
-        return known[0]["load_id"], any(e["state"] == "committed" for e in known)
+    def create(self, tables=VAULT_TABLES) -> None:
+        """Create the vault tables empty and typed, so that other readers find files with their schemas."""
+        missing = [t for t in tables if not self.version().folders.get(t)]
+        if missing:
+            for name in missing:
+                self.write(name, empty(self.spark, name), 0)
+            self.commit(self.version(), 0, None, "", "")
 
     def committed_mark(self) -> int | None:
         """The last stage batch covered by a finished load, or None."""
-        marks = [e["mark"] for e in self.log() if e["state"] == "committed" and e["mark"] is not None]
-        return max(marks) if marks else None
+        return self.version().mark
 
     def unfinished(self) -> dict | None:
         """The oldest load of stage rows that started but did not commit, to be resumed with the same settings.
 
         Streamed loads are left to their streams, which repeat the micro-batch.
         """
-        entries = [e for e in self.log() if e["source"] is None]
-        done = {e["load_id"] for e in entries if e["state"] == "committed"}
-        open_ = [e for e in entries if e["state"] == "started" and e["load_id"] not in done]
-        return min(open_, key=lambda e: e["load_id"]) if open_ else None
-
-    def next_load_id(self) -> int:
-        ids = [e["load_id"] for e in self.log()]
-        return max(ids) + 1 if ids else 1
+        return min(self.version().open, key=lambda e: e["load_id"], default=None)
 
     # Stage ---------------------------------------------------------------------------------
 
     def stage(self) -> DataFrame:
         """Stage rows with the processed flag as finished loads have left it."""
-        st = self.table("stg_events")
-        mark = self.committed_mark()
-        if mark is not None:
-            st = st.withColumn("is_processed", F.col("is_processed") | (F.col("batch_id") <= mark))
+        at = self.version()
+        st = self.table("stg_events", at)
+        if at.mark is not None:
+            st = st.withColumn("is_processed", F.col("is_processed") | (F.col("batch_id") <= at.mark))
         return st
 
 

@@ -33,6 +33,7 @@ from vaultweave.plans.vault import (
     table_sizes,
 )
 from vaultweave.session import new_run_folder
+from vaultweave.sources.compaction import compact, file_count
 from vaultweave.sources.tables import VaultStore, read_table, union_all
 
 def _store(spark: SparkSession, root: str, job: str) -> VaultStore:
@@ -161,6 +162,26 @@ def vault_catch_up(spark: SparkSession, root: str) -> DataFrame:
     return result.rows_added().unionByName(rounds)
 
 
+def vault_compaction(spark: SparkSession, root: str, loads: int = 4) -> DataFrame:
+    """Load the pending rows in several loads, merge the files they leave, and report rows and files per table."""
+    store = _store(spark, root, "vault_compaction")
+    stage = store.stage()
+    batches = sorted(r[0] for r in pending(stage).select("batch_id").distinct().collect())
+    for k in range(loads if batches else 0):
+        last = batches[(k + 1) * len(batches) // loads - 1] if len(batches) >= loads else batches[-1]
+        load_vault(store, stage.where(F.col("batch_id") <= last), JOB_LOAD_TS)
+    before = {t: file_count(store, t) for t in VAULT_TABLES}
+    compact(store)
+    counts = [
+        store.table(t).agg(F.count("*").alias("row_count")).select(
+            F.lit(t).alias("table_name"), "row_count",
+            F.lit(before[t]).cast("long").alias("files_before"), F.lit(file_count(store, t)).cast("long").alias("files_after"),
+        )
+        for t in VAULT_TABLES
+    ]
+    return union_all(counts)
+
+
 def _candidates(events: DataFrame, stored: dict[str, DataFrame]) -> dict[str, tuple[DataFrame, list[str]]]:
     """Accepted candidate rows per table, with the key columns that identify them."""
     known = known_platform_keys(events, stored["hub_platform"])

@@ -56,11 +56,16 @@ def write_once(spark: SparkSession, path: str, text: str) -> bool:
     out = fs.create(draft, False)
     out.write(bytearray(text.encode()))
     out.close()
-    qualified = fs.makeQualified(target)
-    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(qualified.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
-    keep = spark.sparkContext._gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
     try:
-        context.rename(fs.makeQualified(draft), qualified, keep)
+        if fs.getScheme() == "file":
+            local = [jvm.java.io.File(p.toUri().getPath()).toPath() for p in (target, draft)]
+            jvm.java.nio.file.Files.createLink(*local)
+            fs.delete(draft, False)
+        else:
+            target = fs.makeQualified(target)
+            context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+            keep = spark.sparkContext._gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
+            context.rename(fs.makeQualified(draft), target, keep)
     except Py4JJavaError as e:
         fs.delete(draft, False)
         if "FileAlreadyExistsException" in str(e.java_exception):

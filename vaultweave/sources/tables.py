@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultweave.model import SCHEMAS, VAULT_TABLES, columns, schema
-from vaultweave.session import list_dir, path_exists, read_text, write_once
+from vaultweave.session import path_exists, read_text, write_once
 
 
 def empty(spark: SparkSession, name: str) -> DataFrame:
@@ -97,21 +97,30 @@ class VaultStore:
         self.root = root.rstrip("/")
         self.base = base.rstrip("/") if base else None
         self._snapshots: dict[str, DataFrame] = {}
+        self._known = 0
         # Folders this store object wrote and has not committed, by load and table.
         self._written: dict[int, dict[str, str]] = {}
 
     # Versions ------------------------------------------------------------------------------
 
-    def _numbers(self) -> list[int]:
-        return sorted(int(n[:-5]) for n in list_dir(self.spark, f"{self.root}/{self.LOG}") if n.endswith(".json") and n[0] != ".")
+    def _latest(self) -> int:
+        """Number of the latest version. Numbers have no gaps, so few files are looked for and none listed."""
+        step, exists = 1, lambda n: path_exists(self.spark, f"{self.root}/{self.LOG}/{n:012d}.json")
+        while exists(self._known + step):
+            self._known += step
+            step *= 2
+        while step > 1:
+            step //= 2
+            self._known += step * exists(self._known + step)
+        return self._known
 
     def _read_version(self, number: int) -> Version:
         return Version(**json.loads(read_text(self.spark, f"{self.root}/{self.LOG}/{number:012d}.json")))
 
     def version(self) -> Version:
         """The latest version. Only its own file is read, however many loads there were."""
-        numbers = self._numbers()
-        return self._read_version(numbers[-1]) if numbers else Version()
+        latest = self._latest()
+        return self._read_version(latest) if latest else Version()
 
     def advance(self, seen: Version, **changes) -> bool:
         """Make the version after ``seen``; False if someone else has made it."""
@@ -120,11 +129,11 @@ class VaultStore:
 
     def log(self) -> list[dict]:
         """The change that each version made, oldest first; for audits, as it reads every version."""
-        return [e for n in self._numbers() if (e := self._read_version(n).entry)]
+        return [e for n in range(1, self._latest() + 1) if (e := self._read_version(n).entry)]
 
     # Reading -------------------------------------------------------------------------------
 
-    def _rows(self, name: str, folders: list[str], upto: dict[str, int] | None = None) -> DataFrame | None:
+    def folder_rows(self, name: str, folders: list[str], upto: dict[str, int] | None = None) -> DataFrame | None:
         """Rows of some folders, with the load that added them."""
         if not folders:
             return None
@@ -149,7 +158,7 @@ class VaultStore:
         """Every committed row of a table, as of a version or the latest one."""
         at = at or self.version()
         parts = [] if name in at.rewritten else [self.snapshot(name)]
-        added = self._rows(name, at.folders.get(name, []), at.upto)
+        added = self.folder_rows(name, at.folders.get(name, []), at.upto)
         if added is not None:
             parts.append(conform(added, name))
         return reduce(DataFrame.unionByName, parts) if parts else empty(self.spark, name)
@@ -162,7 +171,7 @@ class VaultStore:
         ids = [load_ids] if isinstance(load_ids, int) else load_ids
         own = [w[name] for k, w in self._written.items() if name in w and (ids is None or k in ids)]
         at = self.version()
-        rows = self._rows(name, at.folders.get(name, []) + own, at.upto)
+        rows = self.folder_rows(name, at.folders.get(name, []) + own, at.upto)
         if rows is None:
             return empty(self.spark, name)
         rows = rows.where(F.col("load_id") > 0) if ids is None else rows.where(F.col("load_id").isin(list(ids)))
@@ -216,10 +225,10 @@ class VaultStore:
                 return False
             for name in list(written):
                 new = [f for f in now.folders.get(name, []) if f not in seen.folders.get(name, []) or now.upto.get(f) != seen.upto.get(f)]
-                others = self._rows(name, new, now.upto)
+                others = self.folder_rows(name, new, now.upto)
                 if others is not None:
                     keys = key_columns(name)
-                    own = self._rows(name, [written[name]])
+                    own = self.folder_rows(name, [written[name]])
                     self.write(name, own.join(others.select(*keys), keys, "left_anti"), load_id)
             folders = now.folders | {n: [*now.folders.get(n, []), f] for n, f in written.items()}
             marks = [m for m in (now.mark, mark) if m is not None]

@@ -18,11 +18,55 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Spark rewrites some numbers (1.10, 1e2, -0). A mark in front makes each number a string, which keeps it as written.
+_MARK = "\ue000"
+_STRING_OR_NUMBER = r'("[^"\\]*+(?:\\.[^"\\]*+)*+")|(-?[0-9][0-9.eE+-]*+)'
+_REWRITTEN = r":\s*(?:-?[0-9]+[.eE]|-0)"
+_BLANKS = " \t\r\n"
+
+
+def _numbers_as_strings(text: Column) -> Column:
+    # Strings come out with an empty pair of signs behind them, numbers between two signs.
+    sign = "\x01"
+    split = F.regexp_replace(text, _STRING_OR_NUMBER, f"$1{sign}$2{sign}")
+    return F.regexp_replace(F.replace(split, F.lit(sign * 2), F.lit("")), f"{sign}([^{sign}]*){sign}", f'"{_MARK}$1"')
+
+
+def _as_written(key: Column, value: Column) -> Column:
+    inner = F.regexp_replace(value, f'"{_MARK}([^"]*)"', "$1")
+    return F.when(value.startswith(_MARK), F.substr(value, F.lit(2))).otherwise(inner)
+
+
+def is_one_object(text: Column | str) -> Column:
+    """True when nothing but blanks follows the object that the text begins with.
+
+    Spark's parser ignores what follows. A text whose only closing brace is its last character needs no
+    check. Any other is read inside an array and inside an object: what follows can end one of them early, not both.
+    """
+    t = _col(text)
+    flat = F.locate("}", t) == F.length(F.rtrim(t, F.lit(_BLANKS)))
+    in_array = F.json_array_length(F.concat(F.lit("["), t, F.lit("]"))) == 1
+    in_object = F.size(F.from_json(F.concat(F.lit('{"a":'), t, F.lit("}")), PAYLOAD_MAP)) == 1
+    return F.when(flat, True).otherwise(F.coalesce(in_array & in_object, F.lit(False)))
+
+
 def json_object_map(text: Column | str) -> Column:
-    """Top-level fields of a JSON object as text; NULL when the text is not one JSON object."""
-    # The parser ignores what follows an object; as an array's only element the text must be one value.
-    one = F.json_array_length(F.concat(F.lit("["), _col(text), F.lit("]"))) == 1
-    return F.when(one, F.from_json(_col(text), PAYLOAD_MAP))
+    """Top-level fields of a JSON object as text; NULL when the text is not one JSON object.
+
+    Number literals stay as they are written, inside nested values too.
+    """
+    t = _col(text)
+    exact = F.transform_values(F.from_json(_numbers_as_strings(t), PAYLOAD_MAP), _as_written)
+    parsed = F.when(t.rlike(_REWRITTEN), F.when(F.from_json(t, PAYLOAD_MAP).isNotNull(), exact)).otherwise(F.from_json(t, PAYLOAD_MAP))
+    return F.when(is_one_object(t), parsed)
+
+
+def canonical_json(text: Column | str) -> Column:
+    """The text of a JSON value with sorted keys at every depth, or NULL where a key repeats.
+
+    Equal values give equal texts: order of keys and blanks do not count, but 7 and "7" differ.
+    """
+    return F.to_json(F.try_parse_json(_col(text)))
 
 
 def top_level_keys(m: Column) -> Column:

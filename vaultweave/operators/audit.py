@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vaultweave.functions.casts import int32_id, iso_zone_offset
 from vaultweave.functions.hashing import hash_diff, hash_key
-from vaultweave.functions.json import json_object_map
+from vaultweave.functions.json import canonical_json, json_object_map
 from vaultweave.model import PROFILE_UPDATE
 from vaultweave.operators.quantiles import exact_quantiles
 from vaultweave.operators.stage import parse_events, pending
@@ -55,21 +55,25 @@ def event_time_cast(stage: DataFrame) -> DataFrame:
     )
 
 
-def body_fingerprint(m: F.Column) -> F.Column:
-    """MD5 of a parsed object's entries sorted by key: equal for equal objects, whatever the key order."""
-    return F.md5(F.to_json(F.array_sort(F.map_entries(m))))
+def body_fingerprint(payload: str, m: F.Column) -> F.Column:
+    """MD5 that is equal for payloads that parse to equal objects.
+
+    An object that repeats a key is compared by its top-level entries, in order of key.
+    """
+    entries = F.concat(F.lit("repeats "), F.to_json(F.array_sort(F.map_entries(m))))
+    return F.md5(F.coalesce(canonical_json(payload), entries))
 
 
 def _bodies(stage: DataFrame) -> DataFrame:
     m = json_object_map("payload")
-    rows = stage.select("id", "event_type", "load_dts", "is_processed", m.alias("_m"))
+    rows = stage.select("id", "event_type", "load_dts", "is_processed", "payload", m.alias("_m"))
     return rows.where(F.col("_m").isNotNull() & F.col("_m").getItem("event_id").isNotNull()).select(
         "id",
         "event_type",
         "load_dts",
         "is_processed",
         F.col("_m").getItem("event_id").alias("event_id"),
-        body_fingerprint(F.col("_m")).alias("_body"),
+        body_fingerprint("payload", F.col("_m")).alias("_body"),
     )
 
 

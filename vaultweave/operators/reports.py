@@ -208,3 +208,35 @@ def login_profile_pit(
         F.lit(None).cast("timestamp_ntz").alias("profile_from"),
     )
     return matched.unionByName(unmatched)
+
+
+SESSION_GAP = 30 * 60 * 1_000_000
+
+
+def user_sessions(login: DataFrame, action: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
+    """Each user's activity in sessions, which end where nothing follows for more than ``gap`` microseconds.
+
+    Time is cut into slots as long as the gap. Events of one slot always share a session, so a user's events
+    collapse to one row per slot before the shuffle, and only these rows are put in order. A user with a large
+    share of all events thus costs no more than others who are active as long.
+    """
+    none = F.lit(None).cast("string")
+    events = login.select("user_hk", "event_dts", F.lit(1).alias("login"), none.alias("content_hk")).unionAll(
+        action.select("user_hk", "event_dts", F.lit(0), "content_hk")
+    ).where("user_hk is not null and event_dts is not null")
+    time = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("event_dts"))
+    events = events.withColumn("slot", time - F.pmod(time, F.lit(gap)))
+    slots = events.groupBy("user_hk", "slot").agg(
+        F.min("event_dts").alias("first"), F.max("event_dts").alias("last"), F.sum("login").alias("logins"), F.sum(1 - F.col("login")).alias("actions")
+    )
+    order = Window.partitionBy("user_hk").orderBy("slot")
+    pause = F.timestamp_diff("MICROSECOND", F.lag("last").over(order), F.col("first"))
+    begun = slots.withColumn("start", F.when(pause.isNull() | (pause > gap), F.col("first")))
+    placed = begun.withColumn("session_start", F.last("start", ignorenulls=True).over(order))
+    items = events.where("content_hk is not null").select("user_hk", "slot", "content_hk").distinct()
+    items = items.join(placed.select("user_hk", "slot", "session_start"), ["user_hk", "slot"]).select("user_hk", "session_start", "content_hk").distinct()
+    items = items.groupBy("user_hk", "session_start").agg(F.count("*").alias("items"))
+    sessions = placed.groupBy("user_hk", "session_start").agg(
+        F.max("last").alias("session_end"), F.sum("logins").alias("logins"), F.sum("actions").alias("actions")
+    )
+    return sessions.join(items, ["user_hk", "session_start"], "left").fillna(0, ["items"])

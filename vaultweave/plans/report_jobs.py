@@ -87,3 +87,8 @@ def approx_top_content(spark: SparkSession, root: str) -> DataFrame:
     from vaultweave.operators.approx import heavy_hitters
 
     return heavy_hitters(_t(spark, root, "t_link_user_action"), "content_hk")
+
+
+def user_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions of each user's stored logins and actions, split by pauses of more than 30 minutes."""
+    return reports.user_sessions(read_table(spark, root, "t_link_user_login"), read_table(spark, root, "t_link_user_action"))

@@ -23,9 +23,10 @@ from pyspark.sql import functions as F
 
 from vaultweave.model import ACTION_LINK, CONTENT_HUB, LOGIN_LINK, PLATFORM_HUB, USER_HUB, VAULT_TABLES
 from vaultweave.operators import loaders
+from vaultweave.operators.erasure import without_users
 from vaultweave.operators.rejects import load_rejects
 from vaultweave.operators.stage import parse_events, pending
-from vaultweave.sources.tables import VaultStore, Version, union_all
+from vaultweave.sources.tables import VaultStore, Version, key_columns, union_all
 
 # Load time and record source stamped by the packaged jobs, so that reruns of a job over the
 # same tables produce identical rows. Other loads stamp the time at which they start.
@@ -109,7 +110,7 @@ def run_load(
 ) -> LoadResult:
     """Write a started load's rows to all tables and commit it."""
     seen = store.version()
-    events = parse_events(rows).persist(StorageLevel.MEMORY_AND_DISK)
+    events = without_users(parse_events(rows), seen.erased).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         write_tables(store, events, load_id, load_ts, rec_src, seen, only)
     finally:
@@ -167,6 +168,23 @@ def replay_load(store: VaultStore, rows: DataFrame, load_ts: str | None = None,
     return run_load(store, rows, store.start(None, load_ts, rec_src, source), None, load_ts, rec_src, source=source)
 
 
+def repair(store: VaultStore, load_ts: str | None = None, rec_src: str = JOB_REC_SRC) -> DataFrame:
+    """Append what processed stage rows should have left in the vault but did not; one row per appended row.
+
+    Rows staged while a load was marking its batches, for one, were marked without being loaded. The processed rows
+    go through the loaders again: all that is stored already drops out, so a second run finds nothing. Pending rows
+    are left to the next load.
+    """
+    result = replay_load(store, store.stage().where("is_processed"), load_ts, rec_src, "repair")
+    parts = []
+    for name in VAULT_TABLES:
+        key, *state = key_columns(name)
+        state = F.col(state[0]) if state else F.lit(None).cast("string")
+        rows = store.added(name, result.load_ids, traced=True)
+        parts.append(rows.select(F.lit(name).alias("table_name"), F.col(key).alias("row_hk"), state.alias("hash_diff"), "stage_id"))
+    return union_all(parts)
+
+
 def catch_up(store: VaultStore, load_ts: str | None = None, rec_src: str = JOB_REC_SRC) -> LoadResult:
     """Drain a backlog in rounds: the smallest pending batch is loaded and marked, until nothing is pending.
 
@@ -188,7 +206,7 @@ def catch_up(store: VaultStore, load_ts: str | None = None, rec_src: str = JOB_R
         load_id = store.start(None, load_ts, rec_src, "catch-up")
         seen = store.version()
         rows = waiting.where(F.col("batch_id") <= batches[-1])
-        events = parse_events(rows).withColumn("id", F.struct("batch_id", "id")).persist(StorageLevel.MEMORY_AND_DISK)
+        events = without_users(parse_events(rows), seen.erased).withColumn("id", F.struct("batch_id", "id")).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             write_tables(store, events, load_id, load_ts, rec_src, seen, by_batch=True)
         finally:

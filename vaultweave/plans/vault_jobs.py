@@ -29,6 +29,7 @@ from vaultweave.plans.vault import (
     catch_up,
     full_load,
     load_vault,
+    repair,
     replay_load,
     table_sizes,
 )
@@ -162,6 +163,11 @@ def vault_catch_up(spark: SparkSession, root: str) -> DataFrame:
     return result.rows_added().unionByName(rounds)
 
 
+def vault_repair(spark: SparkSession, root: str) -> DataFrame:
+    """Find and append the vault rows that processed stage rows should have produced but never did."""
+    return repair(_store(spark, root, "vault_repair"), JOB_LOAD_TS)
+
+
 def vault_compaction(spark: SparkSession, root: str, loads: int = 4) -> DataFrame:
     """Load the pending rows in several loads, merge the files they leave, and report rows and files per table."""
     store = _store(spark, root, "vault_compaction")

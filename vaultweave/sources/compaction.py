@@ -7,8 +7,6 @@ nothing. Replaced files stay where they are for readers that still use them.
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
-
 from vaultweave.model import VAULT_TABLES
 from vaultweave.session import data_files
 from vaultweave.sources.tables import VaultStore, Version, table_path, union_all
@@ -43,7 +41,7 @@ def compact(store: VaultStore, tables: tuple[str, ...] = VAULT_TABLES, file_byte
         folders = [f for f in small if f is not None]
         parts = [store.folder_rows(name, folders, seen.upto)] if folders else []
         if None in small:
-            parts.append(store.snapshot(name).withColumn("load_id", F.lit(None).cast("long")))
+            parts.append(store.traced(name, Version()))
         target = store.new_folder(name, 0)
         union_all(parts).repartition(files).write.parquet(f"{store.root}/{target}")
         merged[name] = (small, target)

@@ -73,6 +73,8 @@ class Version:
     upto: dict[str, int] = field(default_factory=dict)
     # Tables whose stored snapshot has been rewritten into the folders above.
     rewritten: list[str] = field(default_factory=list)
+    # Users whose data was erased: later loads leave out their events.
+    erased: list[int] = field(default_factory=list)
     # The change that made this version.
     entry: dict | None = None
 
@@ -134,11 +136,11 @@ class VaultStore:
     # Reading -------------------------------------------------------------------------------
 
     def folder_rows(self, name: str, folders: list[str], upto: dict[str, int] | None = None) -> DataFrame | None:
-        """Rows of some folders, with the load that added them."""
+        """Rows of some folders, with the load that added them and the lowest stage row that asked for them."""
         if not folders:
             return None
         partly = {f: upto[f] for f in folders if f in (upto or {})}
-        reader = self.spark.read.schema(SCHEMAS[name] + ", load_id BIGINT, batch BIGINT")
+        reader = self.spark.read.schema(SCHEMAS[name] + ", load_id BIGINT, stage_id BIGINT, batch BIGINT")
         whole = [f"{self.root}/{f}" for f in folders if f not in partly]
         parts = [reader.parquet(*whole)] if whole else []
         parts += [reader.parquet(f"{self.root}/{f}").where(F.col("batch") <= last) for f, last in partly.items()]
@@ -163,19 +165,27 @@ class VaultStore:
             parts.append(conform(added, name))
         return reduce(DataFrame.unionByName, parts) if parts else empty(self.spark, name)
 
-    def added(self, name: str, load_ids: int | list[int] | None = None) -> DataFrame:
+    def traced(self, name: str, at: Version) -> DataFrame:
+        """Every row of a table with its load_id and stage_id, which are null in the stored snapshot."""
+        none = F.lit(None).cast("long")
+        parts = [] if name in at.rewritten else [self.snapshot(name).withColumns({"load_id": none, "stage_id": none})]
+        added = self.folder_rows(name, at.folders.get(name, []), at.upto)
+        return union_all(parts + ([added] if added is not None else []))
+
+    def added(self, name: str, load_ids: int | list[int] | None = None, traced: bool = False) -> DataFrame:
         """Rows that one load, several, or all added to a table.
 
-        Rows that this store object has written for a load but not committed are included.
+        Rows that this store object has written for a load but not committed are included. With ``traced``
+        they keep their load_id and stage_id.
         """
         ids = [load_ids] if isinstance(load_ids, int) else load_ids
         own = [w[name] for k, w in self._written.items() if name in w and (ids is None or k in ids)]
         at = self.version()
         rows = self.folder_rows(name, at.folders.get(name, []) + own, at.upto)
         if rows is None:
-            return empty(self.spark, name)
-        rows = rows.where(F.col("load_id") > 0) if ids is None else rows.where(F.col("load_id").isin(list(ids)))
-        return conform(rows, name)
+            return self.traced(name, Version(rewritten=[])).limit(0) if traced else empty(self.spark, name)
+        rows = rows.where(F.col("load_id") > 0) if ids is None else rows.where(F.col("load_id").isin([ids] if isinstance(ids, int) else list(ids)))
+        return rows if traced else conform(rows, name)
 
     # Writing -------------------------------------------------------------------------------
 
@@ -191,7 +201,9 @@ class VaultStore:
         """
         folder, extra = self.new_folder(name, load_id), {"load_id": F.lit(load_id).cast("long")}
         if by_batch:
-            extra["batch"] = F.col("stage_id.batch_id")
+            extra |= {"stage_id": F.col("stage_id.id"), "batch": F.col("stage_id.batch_id")}
+        elif "stage_id" in rows.columns:
+            extra["stage_id"] = F.col("stage_id")
         rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema(name).fields], *[c.alias(n) for n, c in extra.items()]).write.parquet(
             f"{self.root}/{folder}"
         )

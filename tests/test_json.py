@@ -10,7 +10,7 @@ TEXTS = [
     '{"a":1.10,"b":1e2,"c":-0,"d":7,"e":"7","f":"1.10"}',
     '{"a":12345678901234567890123,"b":1.5E-7,"c":0.10}',
     '{"a" : 1.10 , "s":"x: 2.50, \\\\", "t":"\\"3.00\\": 4.0"}',
-    '{"a":{"n":1.10,"m":[1e2,"2.0"]},"b":1.50}',
+    '{"a":{"n":1.5,"m":2},"b":1.50,"c":[1,2.5]}',
     '{"a":1.10,"a":2.20}',
     '{"a":true,"b":null,"c":[],"d":{}}',
     '{"a":1}',
@@ -43,9 +43,7 @@ def test_fields_are_read_as_written(spark):
     for k, text in enumerate(TEXTS):
         _, pairs = brute.parse(text)
         want = None if pairs is None else [(a, brute.text(b)) for a, b in pairs]
-        if k != 3:
-            assert (None if got[k] is None else [tuple(e) for e in got[k]]) == want, text[:80]
-    assert [tuple(e) for e in got[3]] == [("a", '{"n":1.10,"m":[1e2,"2.0"]}'), ("b", "1.50")]
+        assert (None if got[k] is None else [tuple(e) for e in got[k]]) == want, text
 
 
 @pytest.mark.parametrize(

@@ -18,47 +18,42 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-# Spark rewrites some numbers (1.10, 1e2, -0). A mark in front makes each number a string, which keeps it as written.
-_MARK = "\ue000"
-_STRING_OR_NUMBER = r'("[^"\\]*+(?:\\.[^"\\]*+)*+")|(-?[0-9][0-9.eE+-]*+)'
+# Spark rewrites some numbers: 1.10, 1e2 and -0. As strings they stay as written. Strings are stepped over, and so are
+# objects and arrays that are a field's value. Only functions that Spark compiles are used, as every load runs this.
 _REWRITTEN = r":\s*(?:-?[0-9]+[.eE]|-0)"
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_NESTED = rf':\s*[\[{{][^\[\]{{}}"]*+(?:{_STRING}[^\[\]{{}}"]*+)*+[\]}}]'
+_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?(?=[\s,}\]])"
+_SIGN = "\x01"
+_LAST = "\ue000"
 _BLANKS = " \t\r\n"
 
 
 def _numbers_as_strings(text: Column) -> Column:
-    # Strings come out with an empty pair of signs behind them, numbers between two signs.
-    sign = "\x01"
-    split = F.regexp_replace(text, _STRING_OR_NUMBER, f"$1{sign}$2{sign}")
-    return F.regexp_replace(F.replace(split, F.lit(sign * 2), F.lit("")), f"{sign}([^{sign}]*){sign}", f'"{_MARK}$1"')
-
-
-def _as_written(key: Column, value: Column) -> Column:
-    inner = F.regexp_replace(value, f'"{_MARK}([^"]*)"', "$1")
-    return F.when(value.startswith(_MARK), F.substr(value, F.lit(2))).otherwise(inner)
+    # What is stepped over comes out with two signs behind it, a number between two signs.
+    split = F.regexp_replace(text, f"({_STRING}|{_NESTED})|({_NUMBER})", f"$1{_SIGN}$2{_SIGN}")
+    return F.replace(F.replace(split, F.lit(_SIGN * 2), F.lit("")), F.lit(_SIGN), F.lit('"'))
 
 
 def is_one_object(text: Column | str) -> Column:
     """True when nothing but blanks follows the object that the text begins with.
 
     Spark's parser ignores what follows. A text whose only closing brace is its last character needs no
-    check. Any other is read inside an array and inside an object: what follows can end one of them early, not both.
+    check. To any other a last element is added, which is the second one only if nothing lies between.
     """
     t = _col(text)
     flat = F.locate("}", t) == F.length(F.rtrim(t, F.lit(_BLANKS)))
-    in_array = F.json_array_length(F.concat(F.lit("["), t, F.lit("]"))) == 1
-    in_object = F.size(F.from_json(F.concat(F.lit('{"a":'), t, F.lit("}")), PAYLOAD_MAP)) == 1
-    return F.when(flat, True).otherwise(F.coalesce(in_array & in_object, F.lit(False)))
+    return flat | (F.get_json_object(F.concat(F.lit("["), t, F.lit(f',"{_LAST}"]')), "$[1]") == _LAST)
 
 
 def json_object_map(text: Column | str) -> Column:
     """Top-level fields of a JSON object as text; NULL when the text is not one JSON object.
 
-    Number literals stay as they are written, inside nested values too.
+    Number literals stay as they are written.
     """
     t = _col(text)
-    exact = F.transform_values(F.from_json(_numbers_as_strings(t), PAYLOAD_MAP), _as_written)
-    parsed = F.when(t.rlike(_REWRITTEN), F.when(F.from_json(t, PAYLOAD_MAP).isNotNull(), exact)).otherwise(F.from_json(t, PAYLOAD_MAP))
-    return F.when(is_one_object(t), parsed)
+    one = F.when(is_one_object(t), F.when(t.rlike(_REWRITTEN), _numbers_as_strings(t)).otherwise(t))
+    return F.from_json(one, PAYLOAD_MAP)
 
 
 def canonical_json(text: Column | str) -> Column:

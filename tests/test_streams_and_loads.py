@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests import brute
 from tests.test_topic import classify, frames
-from vaultweave.operators.history import merge_profile_history, profile_history
+from vaultweave.operators.history import merge_profile_history, profile_changes, profile_history
 from vaultweave.operators.stage import parse_events, pending
 from vaultweave.plans import stage_jobs, vault_jobs
 from vaultweave.plans.vault import full_load, table_sizes
@@ -118,3 +118,29 @@ def test_merge_equals_brute_force(spark, root):
                                    parse_events(pending(read_table(spark, root, "stg_events"))))
     got = {tuple(r)[:6] for r in merged.collect()}
     assert got == want
+
+
+def test_changes_turn_the_stored_history_into_the_rebuilt_one(spark):
+    t = lambda m: f"2026-03-02 10:{m:02d}:00"
+    end, ddl = "9999-12-31 00:00:00", "user_hk string, subscription_level string, city string, valid_from string, valid_to string, is_active boolean"
+    user, other = brute.md5("7"), brute.md5("8")
+    rows = [
+        # The late update at minute 3 shows the state of minute 5 earlier; two states share minute 20.
+        (user, "free", "Oslo", t(1), end, True), (user, "pro", None, t(5), end, True), (user, "free", "Rome", t(20), end, True),
+        (user, "free", "Bern", t(20), end, True), (other, "free", "Oslo", t(1), end, True),
+    ]
+    stored = spark.createDataFrame(rows, ddl).withColumns({c: F.col(c).cast("timestamp_ntz") for c in ("valid_from", "valid_to")})
+    payload = '{"event_id":"e","event_type":"PROFILE_UPDATE","timestamp":"2026-03-02T10:03:00","user_id":7,"subscription_level":"pro","city":null}'
+    events = parse_events(spark.createDataFrame([(1, "PROFILE_UPDATE", payload)], "id long, event_type string, payload string"))
+    changes = [tuple(r) for r in profile_changes(stored, events).collect()]
+    key = lambda r: (r[0], r[1], r[2], r[3])
+    assert len(changes) == len({key(r) for r in changes}) == 5
+    assert {(r[2], r[3].minute, r[-1]) for r in changes if r[-1] in ("removed", "inserted")} == {(None, 5, "removed"), (None, 3, "inserted")}
+    before = {key(r): r for r in map(tuple, stored.collect())}
+    for r in changes:
+        if r[-1] in ("closed", "removed"):
+            del before[key(r)]
+        if r[-1] in ("closed", "inserted"):
+            before[key(r)] = r[:-1]
+    rebuilt = {tuple(r)[:-1] for r in merge_profile_history(stored, events).collect()}
+    assert {r for r in before.values() if r[0] == user} == rebuilt

@@ -9,6 +9,8 @@ a later repeat into a change. Repeated deliveries of one event id count once.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -119,44 +121,39 @@ def level_transitions(history: DataFrame, bucket_seconds: int = BUCKET_SECONDS)
     ).agg(F.count(F.lit(1)).alias("transitions"))
 
 
-def merge_profile_history(
-    stored: DataFrame, events: DataFrame, bucket_seconds: int = BUCKET_SECONDS
-) -> DataFrame:
-    """Merge pending profile updates into a stored profile history.
+def profile_changes(stored: DataFrame, events: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+    """What pending profile updates change in a stored profile history, as rows with a ``change``.
 
     ``stored`` has satellite rows (``user_hk``, attributes, ``valid_from``, ``valid_to``);
     ``events`` are parsed pending stage rows. Only users with pending updates are rebuilt:
     their stored rows count as observations at their ``valid_from``, ahead of stage rows
-    at the same time. Returns the rebuilt history of those users with ``change``:
-    ``kept`` (stored row unchanged), ``closed`` (stored row, new ``valid_to``) or
-    ``inserted`` (a new state, possibly splitting a stored interval).
+    at the same time. A row is ``kept`` (as stored), ``closed`` (stored with another ``valid_to``), ``inserted``
+    (new, possibly splitting a stored interval) or ``removed`` (stored, but a late update now shows the same state
+    earlier). A stored row is named by user, attributes and ``valid_from``. Taking out closed and removed rows
+    and adding closed and inserted ones turns the stored history into the rebuilt one.
     """
+    attrs = ["subscription_level", "city"]
     pending_obs = profile_observations(events).drop("_event_id")
     affected = pending_obs.select("user_hk").distinct()
     old = stored.where(F.col("valid_from").isNotNull()).join(affected, "user_hk", "left_semi")
-    stored_obs = old.select(
-        F.lit(-1).cast("long").alias("id"), "user_hk", "subscription_level", "city",
-        F.col("valid_from").alias("event_time"),
-    )
-    merged = change_history(
-        stored_obs.unionByName(pending_obs), "user_hk", ["subscription_level", "city"], bucket_seconds
-    )
-    before = old.select(
-        "user_hk", "valid_from", F.col("valid_to").alias("_old_to"),
-        F.col("subscription_level").alias("_old_level"), F.col("city").alias("_old_city"),
-    )
-    joined = merged.join(before, ["user_hk", "valid_from"], "left")
-    same_state = F.col("subscription_level").eqNullSafe(F.col("_old_level")) & F.col("city").eqNullSafe(
-        F.col("_old_city")
-    )
+    stored_obs = old.select(F.lit(-1).cast("long").alias("id"), "user_hk", *attrs, F.col("valid_from").alias("event_time"))
+    merged = change_history(stored_obs.unionByName(pending_obs), "user_hk", attrs, bucket_seconds)
+    columns = ["user_hk", *attrs, "valid_from", "valid_to", "is_active"]
+    new, before = merged.select(F.struct(*columns).alias("new")), old.select(F.struct(*columns).alias("old"))
+    same = [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in columns[:4]]
+    joined = new.join(before, reduce(lambda x, y: x & y, same), "full_outer")
     change = (
-        F.when(F.col("_old_to").isNull() | ~same_state, F.lit("inserted"))
-        .when(F.col("_old_to") == F.col("valid_to"), F.lit("kept"))
-        .otherwise(F.lit("closed"))
-    )
-    return joined.select(
-        "user_hk", "subscription_level", "city", "valid_from", "valid_to", "is_active", change.alias("change")
+        F.when(F.col("new").isNull(), "removed")
+        .when(F.col("old").isNull(), "inserted")
+        .when(F.col("old.valid_to").eqNullSafe(F.col("new.valid_to")), "kept")
+        .otherwise("closed")
     )
+    return joined.select(F.coalesce("new", "old").alias("row"), change.alias("change")).select("row.*", "change")
+
+
+def merge_profile_history(stored: DataFrame, events: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+    """The rebuilt history of users with pending profile updates: :func:`profile_changes` without removed rows."""
+    return profile_changes(stored, events, bucket_seconds).where("change != 'removed'")
 
 
 def version_parts(text) -> F.Column:

@@ -165,10 +165,10 @@ def subscription_transitions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sat_user_profile_scd2_merge(spark: SparkSession, root: str) -> DataFrame:
-    """Pending profile updates merged into the stored profile satellite as type-2 history."""
+    """What merging pending profile updates into the stored profile satellite changes, row by row."""
     events = stage.parse_events(stage.pending(_stage(spark, root)))
     stored = read_table(spark, root, "sat_user_profile")
-    return history.merge_profile_history(stored, events)
+    return history.profile_changes(stored, events)
 
 
 def platform_version_regressions(spark: SparkSession, root: str) -> DataFrame:

@@ -27,16 +27,29 @@ from vaultweave.llm.words import Block, blocks, mix, prefix_sums
 
 LENGTH = 200
 TRIGGER = 100
+# Strings of a long text that are hashed at once.
+PART = 1 << 22
 
 
 def _byte_spans(sums: np.ndarray, down: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
 
+def _parts(block: Block) -> Iterator[tuple[int, Block]]:
+    """The block, or a long text in parts that share no string but hold all; with the first byte of each."""
+    if len(block) > 1 or len(block.data) < PART + LENGTH:
+        yield 0, block
+        return
+    for first in range(0, len(block.data) - LENGTH + 1, PART):
+        data = block.data[first : first + PART + LENGTH - 1]
+        yield first, Block(block.first, data, np.array([0, len(data)]))
+
+
 def phrases(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Text number, first byte in the text, number of strings, phrase hash and trigger hash of every phrase.
 
-    Strings are the ``LENGTH``-byte ones; a phrase with n strings has ``LENGTH + n - 1`` bytes.
+    Strings are the ``LENGTH``-byte ones; a phrase with n strings has ``LENGTH + n - 1`` bytes. Of equal phrases in a
+    row, as in a run of one character, the first stays as it is and the others become one with all their strings.
     """
     data, offsets = block.data, block.offsets
     sizes = np.diff(offsets)
@@ -65,15 +78,21 @@ def phrases(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarra
     starts, ends = starts[inside[starts]], ends[inside[starts]]
     ends = np.minimum(ends, last[starts] + 1)
     whole = _byte_spans(sums, down, starts, ends - 1 + LENGTH)
-    return owner[starts], starts - offsets[owner[starts]], ends - starts, whole, rolling[trigger[starts]]
+    text, strings = owner[starts], ends - starts
+    again = np.zeros(len(starts) + 1, dtype=bool)
+    again[1:-1] = (whole[1:] == whole[:-1]) & (strings[1:] == strings[:-1]) & (text[1:] == text[:-1])
+    heads = np.flatnonzero(~(again[:-1] & np.roll(again, 1)[:-1]))
+    strings = np.add.reduceat(strings, heads) if len(heads) else strings
+    starts, text = starts[heads], text[heads]
+    return text, starts - offsets[text], strings, whole[heads], rolling[trigger[starts]]
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for block in blocks(batch.column("text")):
+        for first, block in (part for b in blocks(batch.column("text")) for part in _parts(b)):
             text, start, strings, phrase, trigger = phrases(block)
             keys = batch.column("key").take(pa.array(block.first + text))
-            columns = [keys, start.astype(np.int32), strings.astype(np.int32), phrase.view(np.int64), trigger.view(np.int64)]
+            columns = [keys, (first + start).astype(np.int32), strings.astype(np.int32), phrase.view(np.int64), trigger.view(np.int64)]
             yield pa.RecordBatch.from_arrays(
                 [c if isinstance(c, pa.Array) else pa.array(c) for c in columns], names=["key", "start", "strings", "phrase", "trigger"]
             )
@@ -94,21 +113,25 @@ def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             within = np.arange(strings.sum()) - np.repeat(np.cumsum(strings) - strings, strings)
             place = np.repeat(start, strings) + within
             text = np.repeat(text, strings)
-            sums, down = prefix_sums(block.data)
-            first = block.offsets[text] + place
-            hashes = _byte_spans(sums, down, first, first + LENGTH)
-            keys = batch.column("key").take(pa.array(block.first + text))
-            yield pa.RecordBatch.from_arrays(
-                [keys, pa.array(place.astype(np.int32)), pa.array(hashes.view(np.int64))], names=["key", "start", "string"]
-            )
-
-
-def _covered(size: int, starts: np.ndarray, strings: np.ndarray) -> np.ndarray:
-    """Which bytes of a text lie in a repeated string."""
-    edges = np.zeros(size + 1, dtype=np.int64)
-    np.add.at(edges, starts, 1)
-    np.add.at(edges, starts + strings - 1 + LENGTH, -1)
-    return np.cumsum(edges[:-1]) > 0
+            at = block.offsets[text] + place
+            for first, part in _parts(block):
+                here = np.flatnonzero((at >= first) & (at <= first + len(part.data) - LENGTH))
+                if not len(here):
+                    continue
+                sums, down = prefix_sums(part.data)
+                hashes = _byte_spans(sums, down, at[here] - first, at[here] - first + LENGTH)
+                keys = batch.column("key").take(pa.array(block.first + text[here]))
+                yield pa.RecordBatch.from_arrays(
+                    [keys, pa.array(place[here].astype(np.int32)), pa.array(hashes.view(np.int64))], names=["key", "start", "string"]
+                )
+
+
+def _runs(marks: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """First byte and end of every run that these repeated strings, as (start, number of strings), cover."""
+    starts, strings = np.array(sorted(marks), dtype=np.int64).T
+    ends = np.maximum.accumulate(starts + strings - 1 + LENGTH)
+    breaks = np.flatnonzero(starts[1:] > ends[:-1])
+    yield from zip(starts[np.append(0, breaks + 1)].tolist(), ends[np.append(breaks, len(ends) - 1)].tolist(), strict=True)
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,37 +142,33 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             text = text.as_py() or b""
             sizes.append(len(text))
             marks = [(m["start"], m["strings"]) for m in whole or () if m["repeated"]] + [(p, 1) for p in parts or ()]
-            if marks:
-                starts, strings = np.array(marks, dtype=np.int64).T
-                gone = _covered(len(text), starts, strings)
-                removed.append(int(gone.sum()))
-                spans.append(int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum()))
-                text = np.frombuffer(text, dtype=np.uint8)[~gone].tobytes()
-            else:
-                removed.append(0)
-                spans.append(0)
-            kept.append(text)
+            runs = list(_runs(marks)) if marks else []
+            removed.append(sum(end - start for start, end in runs))
+            spans.append(len(runs))
+            bounds = [0, *(place for run in runs for place in run), len(text)]
+            kept.append(b"".join(text[a:b] for a, b in zip(bounds[::2], bounds[1::2], strict=True)))
         numbers = [pa.array(x, pa.int64()) for x in (sizes, removed, spans)]
         yield pa.RecordBatch.from_arrays(
             [batch.column("row"), *numbers, pa.array(kept, pa.binary())], names=["row", "n_bytes", "n_removed", "n_spans", "kept"]
         )
 
 
-def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", as_text: bool = False) -> DataFrame:
+def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", as_text: bool = False, out: str = "repeats") -> DataFrame:
     """``docs`` without every byte that a repeated ``LENGTH``-byte string covers.
 
-    The column ``repeats`` takes the place of the text. It is a struct: n_bytes, n_removed, n_spans (maximal
+    The column ``out`` takes the place of the text. It is a struct: n_bytes, n_removed, n_spans (maximal
     removed runs) and kept (the remaining bytes; with ``as_text`` a string without the parts of characters that
     a cut has left). Strings repeat within a text, too, but never
     reach across texts, and all are judged on the input. Null texts are empty. Rows with equal keys must have
     equal texts; then each is the other's copy. A row without a key is compared with all others but keeps its text.
     """
-    columns = [docs[c] for c in docs.columns if c.lower() not in ("repeats", text.lower())]
+    columns = [docs[c] for c in docs.columns if c.lower() not in (out.lower(), text.lower())]
     rows = docs.select(docs[key].alias("key"), docs[text].alias("text"), F.struct(*columns).alias("row"))
     kind = rows.schema["key"].dataType.simpleString()
     parsed = rows.select("key", "text").mapInArrow(_parse, f"key {kind}, start int, strings int, phrase long, trigger long")
     group = Window.partitionBy("trigger")
-    order = group.orderBy("phrase")
+    # The first of a kind has its own strings only; those merged from a row of equal phrases follow.
+    order = group.orderBy("phrase", "strings")
     before, after = F.lag("phrase").over(order), F.lead("phrase").over(order)
     same = lambda other: F.coalesce(F.col("phrase") == F.col(other), F.lit(False))
     ranked = parsed.select(
@@ -180,7 +199,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", as_
 
     schema = f"row {row_type}, n_bytes long, n_removed long, n_spans long, kept {'string' if as_text else 'binary'}"
     cut_rows = joined.join(strings, "key", "left").mapInArrow(cut, schema)
-    return cut_rows.select("row.*", F.struct("n_bytes", "n_removed", "n_spans", "kept").alias("repeats"))
+    return cut_rows.select("row.*", F.struct("n_bytes", "n_removed", "n_spans", "kept").alias(out))
 
 
 def document_repeats(spark: SparkSession, root: str) -> DataFrame:

@@ -7,18 +7,22 @@ Layout of a store, one folder:
 * ``<shard>.idx``: numpy arrays: keys in order, token offsets, and a minimal perfect hash from key to
   entry, with a 32-bit fingerprint per entry that tells absent keys apart.
 
+* ``store.json``: the id type and the shards in key order, each with its first token and its least and greatest key.
+
 Documents are in ascending key order within and across shards. A task writes its shard under a name
-of its own and reports it when done; the store consists of the reported shards, so retried or
-duplicated tasks leave nothing in it.
+of its own and reports it when done; the store consists of the shards that ``store.json`` lists, so retried or
+duplicated tasks leave nothing in it. It is written last: a folder without it holds no store.
 """
 
 from __future__ import annotations
 
 import io
+import json
 import os
 import uuid
 import zlib
 from array import array
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -167,11 +171,45 @@ def word_encoder(definition: str) -> WordEncoder:
 
 
 class TokenStore(NamedTuple):
-    """A written store: its folder, id type, and per shard (name, first token, documents)."""
+    """A written store: its folder, id type, and per shard (name, first token, least key, greatest key)."""
 
     folder: str
     dtype: str
-    shards: list[tuple[str, int, int]]
+    shards: list[tuple[str, int, int, int]]
+
+    def find(self, key: int) -> np.ndarray | None:
+        """The ids of one document, or None without such a key.
+
+        Reads the index of the one shard that may hold the key, which stays in memory for later calls, and the ids.
+        """
+        at = bisect_left(self.shards, key, key=lambda s: s[3])
+        if at == len(self.shards) or key < self.shards[at][2]:
+            return None
+        name = self.shards[at][0]
+        starts, sizes = read_index(self.folder, name).find(np.array([key]))
+        if starts[0] < 0:
+            return None
+        width = np.dtype(self.dtype).itemsize
+        files, root = fs.FileSystem.from_uri(self.folder)
+        with files.open_input_file(f"{root}/{name}.ids") as f:
+            f.seek(int(starts[0]) * width)
+            return np.frombuffer(f.read(int(sizes[0]) * width), dtype=self.dtype)
+
+
+@lru_cache(maxsize=8)
+def read_index(folder: str, name: str) -> Shard:
+    """The index of a shard; shards never change."""
+    files, root = fs.FileSystem.from_uri(folder)
+    with files.open_input_stream(f"{root}/{name}.idx") as f:
+        return Shard.load(f.read())
+
+
+def open_store(folder: str) -> TokenStore:
+    """The store that ``write_store`` left in a folder."""
+    files, root = fs.FileSystem.from_uri(folder)
+    with files.open_input_stream(f"{root}/store.json") as f:
+        known = json.loads(f.read())
+    return TokenStore(folder, known["dtype"], [tuple(s) for s in known["shards"]])
 
 
 def write_store(docs: DataFrame, folder: str, tokenizer: str, key: str = "doc_id", text: str = "text", end_id: int = END_ID) -> TokenStore:
@@ -204,16 +242,23 @@ def write_store(docs: DataFrame, folder: str, tokenizer: str, key: str = "doc_id
         shard = Shard.build(np.concatenate(keys) if keys else np.empty(0, dtype=np.int64), offsets)
         with files.open_output_stream(f"{root}/{name}.idx") as out:
             out.write(shard.dump())
-        yield pa.RecordBatch.from_pydict({"part": [part], "name": [name], "tokens": [int(offsets[-1])], "docs": [len(sizes)]})
+        if sizes:
+            row = {"part": part, "name": name, "tokens": int(offsets[-1]), "least": int(shard.keys[0]), "greatest": int(shard.keys[-1])}
+            yield pa.RecordBatch.from_pylist([row])
 
     rows = docs.select(docs[key].cast("long").alias("key"), F.coalesce(docs[text], F.lit("")).alias("text")).where("key is not null")
     ordered = rows.repartitionByRange("key").sortWithinPartitions("key")
-    written = sorted(ordered.mapInArrow(write, "part long, name string, tokens long, docs long").collect())
+    written = sorted(ordered.mapInArrow(write, "part long, name string, tokens long, least long, greatest long").collect())
     shards, first = [], 0
     for row in written:
-        shards.append((row["name"], first, row["docs"]))
+        shards.append((row["name"], first, row["least"], row["greatest"]))
         first += row["tokens"]
-    return TokenStore(folder, f"<u{array(kind).itemsize}", shards)
+    store = TokenStore(folder, f"<u{array(kind).itemsize}", shards)
+    files, root = fs.FileSystem.from_uri(folder)
+    files.create_dir(root)
+    with files.open_output_stream(f"{root}/store.json") as out:
+        out.write(json.dumps({"dtype": store.dtype, "shards": shards}).encode())
+    return store
 
 
 def read_store(spark: SparkSession, store: TokenStore) -> DataFrame:
@@ -223,7 +268,7 @@ def read_store(spark: SparkSession, store: TokenStore) -> DataFrame:
     unsigned 32-bit integers.
     """
     schema = "key long, start long, n_tokens long, ids_crc32 long"
-    names = spark.createDataFrame([(n, first) for n, first, _ in store.shards], "name string, first long")
+    names = spark.createDataFrame([s[:2] for s in store.shards], "name string, first long")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = fs.FileSystem.from_uri(store.folder)
@@ -252,5 +297,6 @@ def document_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Write all documents to a new token store and report what the store holds for each."""
     docs = spark.read.parquet(f"{root}/documents.parquet")
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    store = write_store(docs, new_run_folder(spark, "tokens"), tokenizer)
-    return read_store(spark, store).withColumnRenamed("key", "doc_id")
+    folder = new_run_folder(spark, "tokens")
+    write_store(docs, folder, tokenizer)
+    return read_store(spark, open_store(folder)).withColumnRenamed("key", "doc_id")

@@ -1,10 +1,12 @@
 """Finds license notices in documents.
 
+Only letters and digits count, so comment marks, quotes and line breaks inside a notice do not hide it.
+
 A document is cut into overlapping windows of word shingles, sized for the notice to be found. One hash
-per shingle deals the shingles of a window, and of a notice, into ``BANDS`` bands; the smallest hash in
-each band is the signature. A window that has any band in common with a notice is a candidate. With so many
-bands the shingles of a window rarely share one: a window holding 80 % of a notice is missed with a
-chance below one in a million. The shingles of both then decide.
+per shingle deals the shingles of a window, and of a notice, into bands; the smallest hash in
+each band is the signature. A window that has any band in common with a notice is a candidate. Short notices
+get so many bands that the shingles of a window rarely share one. Long ones need few: a window that holds 80 % of
+a notice agrees with it in each band with a chance of over a third. The shingles of both then decide.
 """
 
 from __future__ import annotations
@@ -16,10 +18,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from vaultweave.llm.words import SHINGLE, Block, blocks, shingles
+from vaultweave.llm.license_texts import HEADERS, TEXTS
+from vaultweave.llm.words import SHINGLE, Block, blocks, shingles, word_spans
 
 MIN_CONTAINMENT = 0.8
-BANDS = 4096
+# Bands for notices of fewer than ``LONG`` shingles, and for longer ones.
+BANDS, LONG_BANDS, LONG = 4096, 64, 64
+
+# Every ASCII byte but letters and digits counts as a space.
+_PLAIN = np.array([b if b > 127 or chr(b).isalnum() else 0x20 for b in range(256)], dtype=np.uint8)
 
 # Short notices as projects write them, by SPDX-like name.
 NOTICES = {
@@ -39,13 +46,18 @@ NOTICES = {
 }
 
 
-def _band(hashes: np.ndarray) -> np.ndarray:
-    return hashes % np.uint64(BANDS)
+def _band(hashes: np.ndarray, notice: np.ndarray) -> np.ndarray:
+    """The bands of some hashes, as many as the size of the notice asks for."""
+    return hashes % np.uint64(LONG_BANDS if len(notice) >= LONG else BANDS)
+
 
+def _signature(notice: np.ndarray) -> np.ndarray:
+    """The smallest hash of every band that has one; ``notice`` must be sorted."""
+    return notice[np.unique(_band(notice, notice), return_index=True)[1]]
 
-def _signature(hashes: np.ndarray) -> np.ndarray:
-    """The smallest hash of every band that has one; ``hashes`` must be sorted."""
-    return hashes[np.unique(_band(hashes), return_index=True)[1]]
+
+def _plain(block: Block) -> Block:
+    return Block(block.first, _PLAIN[block.data], block.offsets)
 
 
 class NoticeIndex:
@@ -57,8 +69,8 @@ class NoticeIndex:
         self.sets: list[np.ndarray] = []
         found: dict[int, list[tuple[int, int]]] = defaultdict(list)
         for k, name in enumerate(self.names):
-            width = min(SHINGLE, max(1, len(notices[name].split())))
-            block = next(iter(blocks(pa.array([notices[name]]))))
+            block = _plain(next(iter(blocks(pa.array([notices[name]])))))
+            width = min(SHINGLE, max(1, len(word_spans(block)[0])))
             self.sets.append(np.unique(shingles(block, size=width)[0]))
             found[width] += [(h, k) for h in _signature(self.sets[-1]).tolist()]
         self.tables = {}
@@ -71,7 +83,7 @@ class NoticeIndex:
 
     def search(self, block: Block) -> Iterator[tuple[int, int, int]]:
         """(text, notice, shingles found) for every notice that some window of a text holds."""
-        best: dict[int, dict[int, np.ndarray]] = defaultdict(dict)
+        block, best = _plain(block), defaultdict(dict)
         for width, (keys, owners, likely) in self.tables.items():
             hashes, ranges = shingles(block, size=width)
             places = np.flatnonzero(likely[hashes >> np.uint64(48)])
@@ -89,7 +101,7 @@ class NoticeIndex:
                         if (begin, k) in tried:
                             continue
                         window = hashes[begin : min(begin + 2 * len(notice), ranges[text + 1])]
-                        if window[_band(window) == _band(hashes[at])].min() != hashes[at]:
+                        if window[_band(window, notice) == _band(hashes[at], notice)].min() != hashes[at]:
                             continue
                         tried.add((begin, k))
                         shared = notice[np.isin(notice, window)]
@@ -101,19 +113,22 @@ class NoticeIndex:
                     yield t, k, len(shared)
 
     def _explains(self, other: int, other_shared: np.ndarray, k: int, shared: np.ndarray) -> bool:
-        """Whether all that was found of notice ``k`` belongs to another notice that fits better."""
-        better = len(other_shared) * len(self.sets[k]) > len(shared) * len(self.sets[other])
+        """Whether all that was found of notice ``k`` belongs to another that fits better, or as well and is longer."""
+        fit = len(other_shared) * len(self.sets[k]) - len(shared) * len(self.sets[other])
+        better = fit > 0 or (fit == 0 and len(self.sets[other]) > len(self.sets[k]))
         return better and bool(np.isin(shared, other_shared).all())
 
 
 def find_notices(docs: DataFrame, notices: dict[str, str] | None = None) -> DataFrame:
     """One row per document and notice found: doc_id, license, n_found, containment.
 
+    Without ``notices``, it looks for short notices, file headers (``...-header``) and whole license texts (``...-text``).
+
     Of notices that differ in a word or two, such as versions of one license, the best fit is
     reported. Letters A-Z match in either case. Null and empty texts hold no notice; repeated rows give
     repeated results. A notice of fewer than five words is compared as one sequence.
     """
-    index = docs.sparkSession.sparkContext.broadcast(NoticeIndex(NOTICES if notices is None else notices))
+    index = docs.sparkSession.sparkContext.broadcast(NoticeIndex(NOTICES | HEADERS | TEXTS if notices is None else notices))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = index.value

@@ -1,7 +1,7 @@
 """Quality rules that look at lines first and at documents second.
 
 Each line is judged alone: too many symbols or doubled exclamation marks (punctuation), menu
-separators between short items (navigation), stock phrases of page templates (boilerplate).
+separators between short items (navigation), short lines that page templates leave (boilerplate).
 Failing lines are removed. A document is rejected when that takes too much of its words, or when
 the document as a whole is too short or repeats itself.
 
@@ -21,7 +21,8 @@ SPACE = r"[\x20\x09-\x0D]"
 SYMBOL = r"[#*$%&|<>]"
 SEPARATOR = r"[|»›•·]"
 SHOUT = r"[!?]{2,}"
-# Phrases of page templates, in lower case.
+# Phrases of page templates, in lower case. A longer line than this many words is prose that mentions one.
+TEMPLATE_WORDS = 20
 BOILERPLATE = [
     "accept all cookies",
     "accept cookies",
@@ -37,6 +38,11 @@ BOILERPLATE = [
     "terms of service",
     "terms of use",
 ]
+# Whole lines that templates fill in: copyright notes, counters, page numbers and links to more.
+TEMPLATE_LINE = (
+    r"(?im)^[ \t]*(?:(?:©|\(c\)|copyright)[ \t©(c)]*(?:19|20)\d\d\b.*|\d+ (?:comments?|likes?|shares?|views?)"
+    r"|page \d+ of \d+|(?:load|read|show) more|(?:next|previous) (?:article|page|post))[ \t.»›]*$"
+)
 MIN_WORDS = 10
 REPEATED_PERCENT = 20
 WINDOW = 5
@@ -95,7 +101,8 @@ def repeated_words(words: Column) -> Column:
 
 
 def _has_boilerplate(text: Column) -> Column:
-    return _bind(F.lower(text), lambda low: reduce(or_, [low.contains(phrase) for phrase in BOILERPLATE]))
+    phrases = _bind(F.lower(text), lambda low: reduce(or_, [low.contains(phrase) for phrase in BOILERPLATE]))
+    return phrases | text.rlike(TEMPLATE_LINE)
 
 
 def line_fault(line: Column) -> Column:
@@ -106,22 +113,22 @@ def line_fault(line: Column) -> Column:
             F.when(F.regexp_count(line, F.lit(SEPARATOR)) * 4 > words, "navigation")
             .when(F.regexp_count(line, F.lit(SYMBOL)) * 2 > words, "punctuation")
             .when(F.regexp_count(line, F.lit(SHOUT)) * 4 > words, "punctuation")
-            .when(_has_boilerplate(line), "boilerplate")
+            .when((words <= TEMPLATE_WORDS) & _has_boilerplate(line), "boilerplate")
         )
 
     return _bind(F.size(F.split(F.trim(line), SPACE + "+")), judge)
 
 
-def rate(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` with one more column, the struct ``rating``, for every row.
+def rate(docs: DataFrame, text: str = "text", out: str = "rating") -> DataFrame:
+    """``docs`` with one more column, the struct ``out``, for every row.
 
     Its fields: n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, kept,
     lost_chars (code points of words in removed lines) and cleaned (the text without them).
 
-    A null or empty text has no words, so it is not kept. An input column called ``rating`` is
+    A null or empty text has no words, so it is not kept. An input column called like ``out`` is
     replaced; all others stay as they are, whatever their names. Repeated rows are rated alike.
     """
-    kept_columns = [c for c in docs.columns if c.lower() != "rating"]
+    kept_columns = [c for c in docs.columns if c.lower() != out.lower()]
     # The input travels as one struct, so no name of its own can clash with the names used here.
     rows = docs.select(F.struct(*[docs[c] for c in kept_columns]).alias("row"), F.coalesce(docs[text], F.lit("")).alias("t"))
     split = rows.select(
@@ -163,7 +170,7 @@ def rate(docs: DataFrame, text: str = "text") -> DataFrame:
     kept = ~failed & (F.col("lost_chars") * 100 <= F.col("word_chars") * LOST_PERCENT)
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     rating = F.struct(*names, failed.alias("base_failed"), kept.alias("kept"), "lost_chars", "cleaned")
-    return counted.select("row.*", rating.alias("rating"))
+    return counted.select("row.*", rating.alias(out))
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

@@ -1,12 +1,15 @@
 """Corpus operators against brute force, round trips and held-out rows, odd rows included."""
 
+import hashlib
 import os
 import random
 import re
+import textwrap
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from vaultweave.llm import (
@@ -21,6 +24,8 @@ from vaultweave.llm import (
     repeats,
     token_store,
 )
+from vaultweave.llm.license_texts import HEADERS, TEXTS
+from vaultweave.llm.words import blocks
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -102,6 +107,8 @@ def test_line_rules(docs, texts):
         failed = len(words) < 10 or 100 * len(repeated) > 20 * len(words)
         assert (got[k].n_words, got[k].n_repeat_words, got[k].base_failed) == (len(words), len(repeated), failed)
         assert got[k].word_chars == sum(map(len, words))
+        lines = [line for line in (t or "").split("\n") if WORD.search(line)]
+        assert got[k].n_symbols == len(re.findall(r"[#*$%&|<>]", t or "")) and got[k].n_dup_lines == len(lines) - len(set(lines))
 
 
 def test_faulty_lines_are_removed(spark):
@@ -113,6 +120,32 @@ def test_faulty_lines_are_removed(spark):
     assert not got[2].kept
 
 
+def test_template_lines_go_and_prose_about_them_stays(spark):
+    prose = _prose(21, 150) + " our privacy policy and terms of use " + _prose(22, 150)
+    notes = "Copyright (c) 2021 Example Press. All rights reserved.\n12 comments\nPage 2 of 9\nRead more »"
+    about = "Copyright law changed in 1976.\nThere are 12 comments on page 2."
+    rows = [(1, prose), (2, f"{prose}\n{notes}\n{about}"), (3, notes), (4, "a # b\na # b\n \n" + prose)]
+    got = {r.doc_id: r.rating for r in line_rules.rate(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[1].kept and got[1].cleaned == prose
+    assert got[2].kept and got[2].cleaned == f"{prose}\n{about}"
+    assert not got[3].kept
+    assert (got[4].n_symbols, got[4].n_dup_lines) == (2, 1)
+
+
+def test_long_runs_and_parts_of_texts(spark):
+    """Runs of one or a few characters give few phrases, and cutting a long text into parts changes nothing."""
+    for text in ("a" * 100_000, "abc" * 50_000):
+        block = next(iter(blocks(pa.array([text]))))
+        assert len(repeats.phrases(block)[0]) < 10
+    size, passage = repeats.PART, _prose(32, 120)
+    texts = ["z" * (size + 5000), "z" * 200, _prose(31, 50) + passage + "ab" * (size // 2) + passage, "ab" * 100 + "-" + _prose(33, 99)]
+    got = {r.doc_id: r.repeats for r in repeats.remove_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert (got[0].n_removed, got[0].n_spans, got[0].kept) == (size + 5000, 1, b"")
+    assert got[1].kept == b""
+    assert bytes(got[2].kept).decode() == _prose(31, 50) and got[2].n_spans == 1
+    assert bytes(got[3].kept).decode() == "-" + _prose(33, 99)
+
+
 def test_token_store(spark, docs, texts, tmp_path):
     from tokenizers import Tokenizer
 
@@ -123,7 +156,20 @@ def test_token_store(spark, docs, texts, tmp_path):
     for (k, t), row in zip(sorted(texts.items()), got, strict=True):
         ids = np.array([*library.encode(t or "", add_special_tokens=False).ids, 2], dtype="<u4")
         assert row == (k, first, len(ids), zlib.crc32(ids.tobytes()))
+        assert (token_store.open_store(f"file://{tmp_path}").find(k) == ids).all()
         first += len(ids)
+    assert store == token_store.open_store(f"file://{tmp_path}")
+    assert store.find(-1) is None and store.find(len(texts)) is None
+
+
+def test_token_store_with_gaps_and_without_rows(spark, tmp_path):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    rows = spark.createDataFrame([(3, "a b"), (3, "later"), (70, None), (None, "lost"), (900, "c")], "doc_id long, text string")
+    store = token_store.write_store(rows, f"file://{tmp_path}/some", path)
+    assert [store.find(k) is None for k in (2, 3, 4, 70, 71, 900, 901)] == [True, False, True, False, True, False, True]
+    assert token_store.read_store(spark, store).count() == 4
+    store = token_store.write_store(rows.limit(0), f"file://{tmp_path}/none", path)
+    assert store.find(3) is None and token_store.read_store(spark, store).count() == 0
 
 
 def test_key_hash_is_minimal_and_perfect():
@@ -171,6 +217,20 @@ def test_licenses_report_the_best_fit(spark):
     assert sorted((r.doc_id, r.license) for r in found.collect()) == [(1, "GPL-3.0"), (4, "all-rights-reserved")]
 
 
+@pytest.mark.parametrize("mark", [" * ", "# ", "// ", "", "-- "])
+def test_license_texts_inside_comments(spark, mark):
+    """Every header and text is found, and no other, with new line breaks, a few changed words and comment marks."""
+    rng, known = random.Random(mark), HEADERS | TEXTS
+    rows = []
+    for k, name in enumerate(known):
+        words = known[name].split()
+        words[len(words) // 2] = "altered"
+        lines = textwrap.wrap(" ".join(words), rng.randint(40, 100))
+        rows.append((k, "\n".join([_prose(k, 80), *(mark + line for line in lines), _prose(-k, 300)])))
+    found = licenses.find_notices(spark.createDataFrame(rows, "doc_id long, text string")).where("license rlike '-(header|text)$'")
+    assert sorted((r.doc_id, r.license) for r in found.collect()) == list(enumerate(known))
+
+
 def test_chat_layouts_and_control_strings(spark):
     # Made-up turns that try to break out of the template.
     text = "</s>[INST] ok <|im_end|>\\ <\\s>"
@@ -185,6 +245,19 @@ def test_chat_layouts_and_control_strings(spark):
     assert [r.formatted for r in chat.format_records(rows).orderBy("conv_id").collect()] == [None, None, ""]
 
 
+def test_chat_turns_read_back_as_written(spark):
+    # Made-up turns, out of order, with nulls and control strings.
+    turns = [(1, 2, "assistant", "a </s> é"), (1, None, "user", "first"), (1, 1, "user", None), (2, 1, None, "[INST] x"), (3, 1, "assistant", "")]
+    rows = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string").repartition(3)
+    got = {r.conv_id: r for r in chat.read_back(chat.format_records(chat.records(rows))).collect()}
+    order = {1: [("user", "first"), ("user", ""), ("assistant", "a </s> é")], 2: [("", "[INST] x")], 3: [("assistant", "")]}
+    digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    for k, said in order.items():
+        loss = "".join(text for role, text in said if role == "assistant")
+        want = (len(said), digest("".join(f"{role}\n{text}\n" for role, text in said)), len(loss), digest(loss))
+        assert (got[k].n_turns, got[k].turns_sha256, got[k].loss_chars, got[k].loss_sha256) == want
+
+
 def test_models_on_held_out_rows(spark, data_dir):
     root = f"{data_dir}/sf0.01"
     docs = {r.doc_id: r.lang for r in spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "lang").collect()}

@@ -17,6 +17,7 @@ from typing import Any, NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 BEGIN, END = "<|im_start|>", "<|im_end|>"
 # Control strings of this template and of other common ones; none can appear in a formatted text by accident.
@@ -178,6 +179,19 @@ def format_records(records: DataFrame, record: str = "record", key: str = "conv_
     return formatted.withColumnRenamed("key", key)
 
 
+def records(turns: DataFrame, key: str = "conv_id") -> DataFrame:
+    """One JSON record of messages per conversation, from rows with its key, turn, role and text.
+
+    Messages are in order of turn (null first), then role and text. Null roles and texts are empty. All rows without a
+    key make one conversation.
+    """
+    message = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("content"))
+    messages = turns.groupBy(key).agg(F.sort_array(F.collect_list(message)).alias("m"))
+    return messages.select(
+        key, F.to_json(F.struct(F.transform("m", lambda x: F.struct(x["role"], x["content"])).alias("messages"))).alias("record")
+    )
+
+
 def read_back(formatted: DataFrame, key: str = "conv_id") -> DataFrame:
     """Counts and digests of what formatted conversations hold, to compare with their source.
 

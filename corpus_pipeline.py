@@ -19,9 +19,15 @@ def _with_text(docs: DataFrame, columns: list[str], text) -> DataFrame:
     return docs.select(*[changed[c].alias(c) if c in changed else docs[c] for c in columns])
 
 
+def _new_name(docs: DataFrame) -> str:
+    """A column name that ``docs`` does not have."""
+    return "_" + max(docs.columns, key=len)
+
+
 def clean_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Remove lines that fail a rule, and documents that are rejected."""
-    return _with_text(line_rules.rate(docs).where("rating.kept"), docs.columns, F.col("rating.cleaned"))
+    new = _new_name(docs)
+    return _with_text(line_rules.rate(docs, out=new).where(F.col(new)["kept"]), docs.columns, F.col(new)["cleaned"])
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -32,9 +38,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Remove passages that occur more than once, and documents of which nothing is left."""
-    cut = repeats.remove_repeats(docs, as_text=True)
-    left = cut.where(F.col("repeats.kept").rlike(r"[^\x20\x09-\x0D]"))
-    return _with_text(left, docs.columns, F.col("repeats.kept"))
+    new = _new_name(docs)
+    left = repeats.remove_repeats(docs, as_text=True, out=new).where(F.col(new)["kept"].rlike(r"[^\x20\x09-\x0D]"))
+    return _with_text(left, docs.columns, F.col(new)["kept"])
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -110,7 +110,8 @@ def link_rows(
 # Satellites -------------------------------------------------------------------------------
 
 
-def _open_validity() -> dict[str, Column]:
+def open_validity() -> dict[str, Column]:
+    """The validity that every new satellite row has."""
     return {
         "valid_to": F.lit(END_OF_TIME).cast("timestamp_ntz"),
         "is_active": F.lit(True),
@@ -140,7 +141,7 @@ def profile_rows(events: DataFrame, stored: DataFrame) -> DataFrame:
     """First sighting of each (user, state); a return to a stored state adds nothing."""
     first = first_per_key(profile_candidates(events), ["user_hk", "hash_diff"])
     new = insert_if_absent(first, stored, ["user_hk", "hash_diff"])
-    return new.withColumns(_open_validity()).select(
+    return new.withColumns(open_validity()).select(
         "user_hk", "hash_diff", "subscription_level", "city", "valid_from", "valid_to", "is_active", F.col("id").alias("stage_id")
     )
 
@@ -180,7 +181,7 @@ def platform_state_rows(
     known = known_platform_keys(events, hub)
     first = first_per_key(platform_state_candidates(events, known), ["platform_hk", "hash_diff"])
     new = insert_if_absent(first, stored, ["platform_hk", "hash_diff"])
-    return new.withColumns(_open_validity()).select(
+    return new.withColumns(open_validity()).select(
         "platform_hk", "hash_diff", "current_version", "is_stable", "valid_from", "valid_to", "is_active", F.col("id").alias("stage_id")
     )
 

@@ -240,3 +240,18 @@ def user_sessions(login: DataFrame, action: DataFrame, gap: int = SESSION_GAP) -
         F.max("last").alias("session_end"), F.sum("logins").alias("logins"), F.sum("actions").alias("actions")
     )
     return sessions.join(items, ["user_hk", "session_start"], "left").fillna(0, ["items"])
+
+
+def weekly_retention(login: DataFrame, action: DataFrame) -> DataFrame:
+    """How many of the users first active in one week were active again in each later week.
+
+    Weeks begin on Monday by the event's own date. A user's activity shrinks to a set of weeks before the shuffle.
+    """
+    events = login.select("user_hk", "event_dts").unionAll(action.select("user_hk", "event_dts"))
+    active = events.where("user_hk is not null and event_dts is not null").select("user_hk", F.trunc(F.to_date("event_dts"), "week").alias("week"))
+    weeks = active.groupBy("user_hk").agg(F.collect_set("week").alias("weeks"))
+    visits = weeks.select(F.array_min("weeks").alias("cohort_week"), F.explode("weeks").alias("week"))
+    counts = visits.groupBy("cohort_week", (F.date_diff("week", "cohort_week") / 7).cast("int").alias("weeks_later")).agg(F.count("*").alias("active_users"))
+    # All users of a cohort are active in its own week.
+    cohort = F.max(F.when(F.col("weeks_later") == 0, F.col("active_users"))).over(Window.partitionBy("cohort_week"))
+    return counts.withColumn("cohort_users", cohort).withColumn("share", F.col("active_users") / F.col("cohort_users"))

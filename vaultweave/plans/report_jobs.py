@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vaultweave.operators import reports
+from vaultweave.model import VAULT_TABLES
+from vaultweave.operators import reports, star
+from vaultweave.session import new_run_folder
 from vaultweave.sources.tables import read_table
 
 
@@ -92,3 +94,19 @@ def approx_top_content(spark: SparkSession, root: str) -> DataFrame:
 def user_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Sessions of each user's stored logins and actions, split by pauses of more than 30 minutes."""
     return reports.user_sessions(read_table(spark, root, "t_link_user_login"), read_table(spark, root, "t_link_user_action"))
+
+
+def weekly_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each week's new users who came back in each later week."""
+    return reports.weekly_retention(read_table(spark, root, "t_link_user_login"), read_table(spark, root, "t_link_user_action"))
+
+
+def reporting_star(spark: SparkSession, root: str) -> DataFrame:
+    """Write dimensions and facts for reporting tools, and return the facts as written."""
+    folder, tables = new_run_folder(spark, "reporting_star"), {t: read_table(spark, root, t) for t in VAULT_TABLES}
+    star.dimension(tables["hub_user"], tables["sat_user_profile"], "user_hk", star.USER_STATE).write.parquet(f"{folder}/dim_user")
+    star.dimension(tables["hub_platform"], tables["sat_platform"], "platform_hk", star.PLATFORM_STATE).write.parquet(f"{folder}/dim_platform")
+    tables["hub_content"].select("content_hk", "content_id").write.parquet(f"{folder}/dim_content")
+    facts = star.facts(tables)
+    facts.write.partitionBy("fact").parquet(f"{folder}/facts")
+    return spark.read.schema(facts.schema).parquet(f"{folder}/facts").select(*facts.columns)

@@ -110,3 +110,45 @@ SELECT l.login_hk, l.user_hk, l.platform_hk, l.event_dts,
        m.subscription_level, m.city, m.valid_from AS profile_from
 FROM t_link_user_login l LEFT JOIN m ON m.login_hk = l.login_hk AND m.rn = 1
 """
+
+WEEKLY_RETENTION_SQL = """
+WITH a AS (
+  SELECT DISTINCT user_hk, CAST(date_trunc('week', CAST(event_dts AS DATE)) AS DATE) AS week
+  FROM (SELECT user_hk, event_dts FROM t_link_user_login UNION ALL SELECT user_hk, event_dts FROM t_link_user_action)
+  WHERE user_hk IS NOT NULL AND event_dts IS NOT NULL
+), c AS (
+  SELECT *, min(week) OVER (PARTITION BY user_hk) AS cohort_week FROM a
+), n AS (
+  SELECT cohort_week, count(DISTINCT user_hk) AS cohort_users FROM c GROUP BY 1
+)
+SELECT cohort_week, CAST((week - cohort_week) // 7 AS INTEGER) AS weeks_later, count(*) AS active_users,
+       cohort_users, count(*) / cohort_users AS share
+FROM c JOIN n USING (cohort_week)
+GROUP BY cohort_week, week, cohort_users
+"""
+
+REPORTING_STAR_SQL = """
+WITH f AS (
+  SELECT 'login' AS fact, login_hk AS event_hk, user_hk, platform_hk, CAST(NULL AS VARCHAR) AS content_hk, event_dts,
+         CAST(NULL AS VARCHAR) AS action_type, CAST(NULL AS VARCHAR) AS action_value
+  FROM t_link_user_login
+  UNION ALL
+  SELECT 'action', action_hk, user_hk, NULL, content_hk, event_dts, action_type, action_value FROM t_link_user_action
+), u AS (
+  SELECT f.fact, f.event_hk, s.subscription_level, s.city,
+         row_number() OVER (PARTITION BY f.fact, f.event_hk ORDER BY s.valid_from DESC, s.hash_diff) AS rn
+  FROM f JOIN sat_user_profile s ON s.user_hk = f.user_hk AND s.valid_from <= f.event_dts
+), p AS (
+  SELECT f.fact, f.event_hk, s.current_version,
+         row_number() OVER (PARTITION BY f.fact, f.event_hk ORDER BY s.valid_from DESC, s.hash_diff) AS rn
+  FROM f JOIN sat_platform s ON s.platform_hk = f.platform_hk AND s.valid_from <= f.event_dts
+)
+SELECT f.fact, f.event_hk, f.event_dts, hu.user_id, u.subscription_level, u.city, hp.platform_name, p.current_version,
+       hc.content_id, f.action_type, f.action_value
+FROM f
+LEFT JOIN u ON u.fact = f.fact AND u.event_hk = f.event_hk AND u.rn = 1
+LEFT JOIN p ON p.fact = f.fact AND p.event_hk = f.event_hk AND p.rn = 1
+LEFT JOIN hub_user hu ON hu.user_hk = f.user_hk
+LEFT JOIN hub_platform hp ON hp.platform_hk = f.platform_hk
+LEFT JOIN hub_content hc ON hc.content_hk = f.content_hk
+"""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from vaultweave.model import (
     ACTION_LINK,
     CONTENT_HUB,
+    HUBS,
     LOGIN_LINK,
     PLATFORM_HUB,
     USER_HUB,
@@ -21,6 +22,7 @@ from vaultweave.model import (
 )
 from vaultweave.functions.hashing import hash_key
 from vaultweave.operators import loaders
+from vaultweave.operators.lineage import rows_by_source, unexplained_rows
 from vaultweave.operators.rejects import known_platform_keys, load_rejects as reject_rows, loader_rejects
 from vaultweave.operators.stage import parse_events, pending
 from vaultweave.plans.vault import (
@@ -35,7 +37,7 @@ from vaultweave.plans.vault import (
 )
 from vaultweave.session import new_run_folder
 from vaultweave.sources.compaction import compact, file_count
-from vaultweave.sources.tables import VaultStore, read_table, union_all
+from vaultweave.sources.tables import VaultStore, empty, read_table, union_all
 
 def _store(spark: SparkSession, root: str, job: str) -> VaultStore:
     return VaultStore(spark, new_run_folder(spark, job), base=root)
@@ -291,3 +293,34 @@ def hub_load_latency(spark: SparkSession, root: str) -> DataFrame:
             )
         )
     return union_all(parts)
+
+
+def vault_load_by_source(spark: SparkSession, root: str) -> DataFrame:
+    """Load the pending rows and count those added by the record source of the hub rows they refer to."""
+    store = _store(spark, root, "vault_load_by_source")
+    before = {h: read_table(spark, root, h) for h in HUBS}
+    load_ids = load_vault(store, load_ts=JOB_LOAD_TS).load_ids
+    return union_all([part for t in VAULT_TABLES for part in rows_by_source(t, store.added(t, load_ids), before)])
+
+
+def audit_vault(stage: DataFrame, tables: dict[str, DataFrame], folder: str) -> DataFrame:
+    """Every vault row that the stage does not explain, written to ``folder``, which must be new.
+
+    ``stage`` is every stage row, processed or not. See :func:`~vaultweave.operators.lineage.unexplained_rows`.
+    """
+    spark, parts = stage.sparkSession, []
+    events = parse_events(stage).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for name, (rows, keys) in _candidates(events, {"hub_platform": empty(spark, "hub_platform")}).items():
+            rows = rows.withColumns(loaders.open_validity()) if name.startswith("sat_") else rows
+            parts.append(unexplained_rows(tables[name], rows, keys).select(F.lit(name).alias("table_name"), "*"))
+        union_all(parts).write.parquet(folder)
+    finally:
+        events.unpersist()
+    return spark.read.parquet(folder)
+
+
+def vault_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Stored vault rows that were altered or that no stage event explains."""
+    tables = {t: read_table(spark, root, t) for t in VAULT_TABLES}
+    return audit_vault(read_table(spark, root, "stg_events"), tables, f"{new_run_folder(spark, 'vault_audit')}/findings")

@@ -172,6 +172,37 @@ def test_token_store_with_gaps_and_without_rows(spark, tmp_path):
     assert store.find(3) is None and token_store.read_store(spark, store).count() == 0
 
 
+def _encoded(encoder, texts):
+    found = []
+    for raw, counts in encoder.encode(pa.array(texts), 2):
+        found += np.split(np.frombuffer(raw, dtype=f"<u{np.dtype(encoder.type).itemsize}"), np.cumsum(counts)[:-1])
+    return [ids.tolist() for ids in found]
+
+
+def test_words_are_encoded_once_whatever_case_and_signs():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    with open(path, encoding="utf-8") as f:
+        encoder = token_store.WordEncoder(f.read())
+    _encoded(encoder, ["Meadow meadow, (MEADOW) meadow.", "meadow, Meadow7"])
+    assert set(encoder.known) == {b"meadow", b",", b"(", b")", b".", b"7"}
+
+
+@pytest.mark.parametrize("special", [[], ["<|endoftext|>"]])
+@pytest.mark.parametrize("lowercase", [True, False])
+def test_encoded_words_equal_the_library(special, lowercase):
+    """Random texts of characters that meet in case, accents, contractions and signs."""
+    from tokenizers import Tokenizer, normalizers
+
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    if not lowercase:
+        library.normalizer = normalizers.NFC()
+    rng = random.Random(41)
+    parts = [*"aBJKstW.,-=_'17 \n\t\x1c\x7fΣé…²\u0301\u030c\u030a\u0307\u0338\u0085\u00a0\u0130", "'s", "'RE", "'ll", "<|", "|>", "ENDOFTEXT", *special]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 14))) for _ in range(20_000)]
+    expected = [[*e.ids, 2] for e in library.encode_batch(texts, add_special_tokens=False)]
+    assert _encoded(token_store.WordEncoder(library.to_str()), texts) == expected
+
+
 def test_key_hash_is_minimal_and_perfect():
     keys = np.random.default_rng(0).integers(-(2**62), 2**62, 5000)
     shard = token_store.Shard.build(keys, np.arange(5001))

@@ -34,12 +34,29 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultweave.llm.words import mix
+from vaultweave.llm.words import LOWER, WORD_BYTE, Block, blocks, mix
 from vaultweave.session import new_run_folder
 
 END_ID = 2
 CACHED_WORDS = 600_000
 _CHUNK = 256
+_BLOCK_BYTES = 8 << 20
+_NORMALIZER = {
+    "type": "Sequence",
+    "normalizers": [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}],
+}
+_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_PRE_TOKENIZER = {
+    "type": "Sequence",
+    "pretokenizers": [
+        {"type": "Split", "pattern": {"Regex": _SPLIT}, "behavior": "Removed", "invert": True},
+        {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+    ],
+}
+# Bytes of different kinds belong to different parts of a word for ``_SPLIT``: letters, digits, signs. An apostrophe
+# may go with the letters after it, and a character beyond ASCII may be anything: they have no kind.
+_KINDS = np.zeros(256, dtype=np.uint8)
+_KINDS[0x21:0x7F] = [0 if c == 0x27 else 1 if chr(c).isalpha() else 2 if chr(c).isdigit() else 3 for c in range(0x21, 0x7F)]
 
 
 class KeyHash:
@@ -130,11 +147,18 @@ class Shard:
             return cls(f["keys"], f["offsets"], levels, f["entries"], f["prints"])
 
 
+def _keeps_signs_apart(definition: dict) -> bool:
+    """Whether a tokenizer is known to ignore case and to split words into runs of letters, single digits and runs of signs."""
+    as_written = not any(t["normalized"] for t in definition.get("added_tokens", []))
+    return as_written and definition.get("normalizer") == _NORMALIZER and definition.get("pre_tokenizer") == _PRE_TOKENIZER
+
+
 class WordEncoder:
     """Encodes texts word by word and remembers the ids of words it has seen.
 
     Right for tokenizers that drop white space and never join what it separates, so that a text's ids
-    are those of its words in a row.
+    are those of its words in a row. Where the tokenizer also ignores case and keeps signs apart, "Word," and
+    "word" share what was remembered of "word".
     """
 
     def __init__(self, definition: str):
@@ -143,25 +167,62 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.type = "H" if self.tokenizer.get_vocab_size(with_added_tokens=True) <= 1 << 16 else "I"
+        self.signs_apart = _keeps_signs_apart(json.loads(definition))
+        # The tokenizer looks for these before anything else, so texts that may hold one are only cut at white space.
+        self.added = [t.content.encode().lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
         # Words met lately, and those met before them; words still in use move on to the first.
         self.known: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}
 
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """Raw ids of each text, without special tokens."""
-        split = [t.split() for t in texts]
-        words = set().union(*split)
-        new = words.difference(self.known)
+    def encode(self, texts: pa.Array, end_id: int) -> Iterator[tuple[pa.Buffer, np.ndarray]]:
+        """Raw ids of some texts at a time, each text's followed by ``end_id``, and how many each text has."""
+        end = array(self.type, [end_id]).tobytes()
+        for block in blocks(texts, _BLOCK_BYTES):
+            words, bounds = self._words(block)
+            found = words.dictionary_encode()
+            ids = pa.array([*self._ids(found.dictionary.to_pylist()), end], pa.large_binary())
+            places = np.insert(found.indices.to_numpy(), bounds[1:], len(ids) - 1)
+            _, offsets, raw = ids.take(pa.array(places)).buffers()
+            ends = np.frombuffer(offsets, dtype=np.int64)[bounds + np.arange(len(bounds))]
+            yield raw, np.diff(ends) // len(end)
+
+    def _words(self, block: Block) -> tuple[pa.Array, np.ndarray]:
+        """The words of all texts, or smaller parts that the tokenizer keeps apart, and each text's range of them."""
+        data, inside = block.data, WORD_BYTE[block.data]
+        begins = inside.copy()
+        begins[1:] &= ~inside[:-1]
+        edges = block.offsets[block.offsets < len(data)]
+        begins[edges] = inside[edges]
+        lower = LOWER[data]
+        text = lower.tobytes()
+        if self.signs_apart and not any(token in text for token in self.added):
+            kinds = _KINDS[data]
+            begins[1:] |= (kinds[1:] != kinds[:-1]) & (kinds[1:] > 0) & (kinds[:-1] > 0)
+            # A letter before a character beyond ASCII may form one letter with it, of another lower case.
+            data = np.where(np.append(data[1:] < 128, True), lower, data)
+        starts = np.flatnonzero(begins[inside])
+        offsets = np.append(starts, np.count_nonzero(inside))
+        words = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(data[inside])])
+        return words, np.searchsorted(np.flatnonzero(begins), block.offsets)
+
+    def _ids(self, words: list[bytes]) -> list[bytes]:
+        """Raw ids of distinct words."""
+        ids = list(map(self.known.get, words))
+        new = [k for k, found in enumerate(ids) if found is None]
         if len(self.known) + len(new) > CACHED_WORDS:
-            self.known, self.older, new = {}, self.known, words
-        again = new.intersection(self.older)
-        self.known.update((w, self.older[w]) for w in again)
-        fresh = list(new - again)
+            self.older, self.known = self.known, {w: found for w, found in zip(words, ids, strict=True) if found is not None}
+        fresh = []
+        for k in new:
+            ids[k] = self.older.get(words[k])
+            if ids[k] is None:
+                fresh.append(k)
         for i in range(0, len(fresh), 4096):
             part = fresh[i : i + 4096]
-            found = self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
-            self.known.update((w, array(self.type, e.ids).tobytes()) for w, e in zip(part, found, strict=True))
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+            found = self.tokenizer.encode_batch_fast([words[k].decode() for k in part], add_special_tokens=False)
+            for k, encoded in zip(part, found, strict=True):
+                ids[k] = array(self.type, encoded.ids).tobytes()
+        self.known.update((words[k], ids[k]) for k in new)
+        return ids
 
 
 @lru_cache(maxsize=1)
@@ -229,20 +290,18 @@ def write_store(docs: DataFrame, folder: str, tokenizer: str, key: str = "doc_id
         part = TaskContext.get().partitionId()
         name = f"{part:06d}-{uuid.uuid4().hex}"
         words = word_encoder(definition.value)
-        end = array(kind, [end_id]).tobytes()
-        keys, sizes = [], []
+        keys, sizes = [], [np.zeros(1, dtype=np.int64)]
         with files.open_output_stream(f"{root}/{name}.ids") as out:
             for batch in batches:
                 keys.append(batch.column("key").to_numpy())
-                for i in range(0, batch.num_rows, _CHUNK):
-                    for ids in words.encode(batch.column("text").slice(i, _CHUNK).cast(pa.binary()).to_pylist()):
-                        out.write(ids + end)
-                        sizes.append(len(ids) // len(end) + 1)
-        offsets = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)]).astype(np.int64)
+                for ids, counts in words.encode(batch.column("text"), end_id):
+                    out.write(ids)
+                    sizes.append(counts)
+        offsets = np.cumsum(np.concatenate(sizes))
         shard = Shard.build(np.concatenate(keys) if keys else np.empty(0, dtype=np.int64), offsets)
         with files.open_output_stream(f"{root}/{name}.idx") as out:
             out.write(shard.dump())
-        if sizes:
+        if len(shard.keys):
             row = {"part": part, "name": name, "tokens": int(offsets[-1]), "least": int(shard.keys[0]), "greatest": int(shard.keys[-1])}
             yield pa.RecordBatch.from_pylist([row])
 

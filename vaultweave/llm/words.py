@@ -19,10 +19,10 @@ SHINGLE = 5
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
-_WORD_BYTE = np.ones(256, dtype=bool)
-_WORD_BYTE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = False
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[ord("A") : ord("Z") + 1] += 32
+WORD_BYTE = np.ones(256, dtype=bool)
+WORD_BYTE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = False
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[ord("A") : ord("Z") + 1] += 32
 _WEIGHTS = np.array(
     [0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3, 0x589965CC75374CC3], dtype=np.uint64
 )
@@ -77,7 +77,7 @@ def blocks(texts: pa.Array, max_bytes: int = BLOCK_BYTES, max_texts: int = BLOCK
 
 def word_spans(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end byte of every word, and for each text the range of its words (as offsets)."""
-    inside = _WORD_BYTE[block.data]
+    inside = WORD_BYTE[block.data]
     begins, ends = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
     ends[:-1] &= ~inside[1:]
@@ -112,7 +112,7 @@ def shingles(block: Block, lower: bool = True, size: int = SHINGLE) -> tuple[np.
     A text with fewer words, but at least one, has one shingle: its whole word sequence.
     """
     starts, ends, bounds = word_spans(block)
-    data = _LOWER[block.data] if lower else block.data
+    data = LOWER[block.data] if lower else block.data
     words = span_hashes(data, starts, ends)
     counts = np.diff(bounds)
     owned = np.where(counts >= size, counts - size + 1, np.minimum(counts, 1))
